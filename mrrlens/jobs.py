@@ -12,10 +12,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mrrlens import schemas
 from mrrlens.operators import (channels, checks, cohorts, corrections, dimensions, histories,
                                rankings, reconciliation, reports, summaries)
 from mrrlens.operators.fact import distinct_snapshot, fact_customer_month as build_fact
+from mrrlens.plans import refresh
+from mrrlens.plans.fact_store import FactStore
+from mrrlens.plans.snapshot_store import SnapshotStore
+from mrrlens.session import new_run_dir
 from mrrlens.sources.tables import read_source
+from mrrlens.streaming import corrections as corrections_stream
 
 # The load time at which ``snapshot_as_of`` reconstructs the snapshot.
 AS_OF = datetime(2024, 7, 1, tzinfo=timezone.utc)
@@ -339,3 +345,107 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changes_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.changes_lateness(_read(spark, data_dir, "customer_month_changes"))
+
+
+# Layered refresh, exports and stored tables
+
+def _warehouse(spark, name):
+    return new_run_dir(spark, name)
+
+
+def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.raw_load(spark, data_dir, _warehouse(spark, "raw_load"))
+
+
+def input_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _warehouse(spark, "input_validation")
+    refresh.raw_load(spark, data_dir, root)
+    return refresh.input_validation(spark, root)
+
+
+def staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _warehouse(spark, "staging_refresh")
+    refresh.raw_load(spark, data_dir, root)
+    return refresh.staging_refresh(spark, root)
+
+
+def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _warehouse(spark, "mart_build")
+    refresh.raw_load(spark, data_dir, root)
+    refresh.staging_refresh(spark, root)
+    return refresh.mart_build(spark, root)
+
+
+def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.monthly_refresh(spark, data_dir, _warehouse(spark, "monthly_refresh"))
+
+
+def report_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = _warehouse(spark, "report_csv_export")
+    return refresh.report_csv_export(_fact(spark, data_dir),
+                                     _read(spark, data_dir, "acquisition_cost"), folder, spark)
+
+
+def csv_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = _warehouse(spark, "csv_source_load")
+    sources = {name: _read(spark, data_dir, name) for name in schemas.SOURCE_TABLES}
+    return refresh.csv_round_trip(spark, sources, folder)
+
+
+def changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the snapshot, merge the whole feed into it in place, return it."""
+    store = SnapshotStore(spark, f"{_warehouse(spark, 'changes_merge')}/snapshot")
+    store.initialise(_read(spark, data_dir, "customer_month"))
+    store.apply(_read(spark, data_dir, "customer_month_changes"))
+    return store.snapshot()
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed, then re-classify only the customers it touched."""
+    root = _warehouse(spark, "incremental_refresh")
+    store = SnapshotStore(spark, f"{root}/snapshot")
+    facts = FactStore(spark, f"{root}/fact")
+    store.initialise(_read(spark, data_dir, "customer_month"))
+    facts.build(store.snapshot())
+    changes = _read(spark, data_dir, "customer_month_changes")
+    store.apply(changes)
+    facts.refresh_customers(store.snapshot(), changes)
+    return facts.fact()
+
+
+# Streams over the corrections feed
+
+CHANGES_FILE = "customer_month_changes.parquet"
+
+
+def _feed(spark, data_dir):
+    return corrections_stream.read_feed(spark, data_dir, CHANGES_FILE)
+
+
+def changes_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _warehouse(spark, "changes_dedup_stream")
+    corrections_stream.dedup_stream(_feed(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+    return spark.read.schema(schemas.CUSTOMER_MONTH_CHANGES).parquet(f"{root}/out")
+
+
+def change_volume_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _warehouse(spark, "change_volume_windows")
+    corrections_stream.volume_windows(_feed(spark, data_dir), f"{root}/result",
+                                      f"{root}/checkpoint")
+    return corrections_stream.read_volume_windows(spark, f"{root}/result")
+
+
+def changes_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _warehouse(spark, "changes_stream_merge")
+    store = SnapshotStore(spark, f"{root}/snapshot")
+    store.initialise(_read(spark, data_dir, "customer_month"))
+    corrections_stream.merge_stream(_feed(spark, data_dir), store, f"{root}/checkpoint")
+    return store.snapshot()
+
+
+def streaming_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = _warehouse(spark, "streaming_bridge")
+    live = corrections_stream.LiveBridge(spark, f"{root}/state")
+    live.initialise(_read(spark, data_dir, "customer_month"))
+    corrections_stream.bridge_stream(_feed(spark, data_dir), live, f"{root}/checkpoint")
+    return live.bridge()

@@ -121,3 +121,79 @@ def check_lifecycle(history: DataFrame, customers: DataFrame) -> DataFrame:
     return h.select("customer_id", "month", F.explode(flagged).alias("rule"))
 
 
+
+
+# Input validation: per table, rule and column, with the offending rows.
+
+KEY_TABLES = ("plans", "customers", "customer_month")
+
+
+def _per_row_copies(df: DataFrame) -> DataFrame:
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def _conflicting_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys carrying two or more different rows, with their row counts."""
+    return (_per_row_copies(df).groupBy(*keys)
+            .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"))
+            .filter(F.col("_versions") > 1))
+
+
+def validation_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations per (table_name, rule, column_name), zero counts included.
+
+    not_null: rows with a NULL in a required column; duplicate_key: every row
+    of a key carrying differing rows; repeated_row: copies beyond the first.
+    """
+    parts = [null_counts(tables[t], t, required_columns(t))
+             .select("table_name", F.lit("not_null").alias("rule"), "column_name",
+                     F.col("null_rows").alias("violations"))
+             for t in schemas.SOURCE_TABLES]
+    for t in KEY_TABLES:
+        keys = schemas.TABLE_KEYS[t]
+        dup = _conflicting_keys(tables[t], keys).agg(
+            F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("violations"))
+        parts.append(dup.select(F.lit(t).alias("table_name"), F.lit("duplicate_key").alias("rule"),
+                                F.lit(",".join(keys)).alias("column_name"), "violations"))
+        copies = _per_row_copies(tables[t]).agg(
+            F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("violations"))
+        parts.append(copies.select(F.lit(t).alias("table_name"),
+                                   F.lit("repeated_row").alias("rule"),
+                                   F.lit("").alias("column_name"), "violations"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def quarantine_rows(tables: dict[str, DataFrame]) -> DataFrame:
+    """Each offending row as JSON, tagged with table, rule and column."""
+    parts = []
+    for t in schemas.SOURCE_TABLES:
+        df = tables[t]
+        payload = F.to_json(F.struct(*df.columns))
+        for c in required_columns(t):
+            parts.append(df.filter(F.col(c).isNull()).select(
+                F.lit(t).alias("table_name"), F.lit("not_null").alias("rule"),
+                F.lit(c).alias("column_name"), payload.alias("row_json")))
+    for t in KEY_TABLES:
+        df, keys = tables[t], schemas.TABLE_KEYS[t]
+        payload = F.to_json(F.struct(*df.columns))
+        bad = _conflicting_keys(df, keys).select(*keys)
+        parts.append(df.join(bad, keys, "left_semi").select(
+            F.lit(t).alias("table_name"), F.lit("duplicate_key").alias("rule"),
+            F.lit(",".join(keys)).alias("column_name"), payload.alias("row_json")))
+        extra = (_per_row_copies(df).filter(F.col("_copies") > 1)
+                 .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies")))))
+        parts.append(extra.select(
+            F.lit(t).alias("table_name"), F.lit("repeated_row").alias("rule"),
+            F.lit("").alias("column_name"), payload.alias("row_json")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def blocking(counts: DataFrame) -> DataFrame:
+    """The violations that must stop a load: NULL keys and conflicting keys."""
+    key_columns = [(t, k) for t, ks in schemas.TABLE_KEYS.items() for k in ks]
+    null_key = reduce(lambda a, b: a | b,
+                      [(F.col("table_name") == t) & (F.col("column_name") == k)
+                       for t, k in key_columns])
+    return counts.filter(((F.col("rule") == "duplicate_key")
+                          | ((F.col("rule") == "not_null") & null_key))
+                         & (F.col("violations") > 0))
