@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from mrrlens import schemas
-from mrrlens.operators import (channels, checks, cohorts, corrections, dimensions, histories,
+from mrrlens.operators import (channels, checks, cohorts, corrections, dimensions, histories, models,
                                rankings, reconciliation, reports, summaries)
 from mrrlens.operators.fact import distinct_snapshot, fact_customer_month as build_fact
 from mrrlens.plans import refresh
@@ -449,3 +449,29 @@ def streaming_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     live.initialise(_read(spark, data_dir, "customer_month"))
     corrections_stream.bridge_stream(_feed(spark, data_dir), live, f"{root}/checkpoint")
     return live.bridge()
+
+
+# Predictive reports
+
+def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    model_dir = f"{_warehouse(spark, 'churn_propensity')}/model"
+    return models.churn_propensity(_fact(spark, data_dir), _read(spark, data_dir, "customers"),
+                                   _read(spark, data_dir, "plans"), model_dir)
+
+
+def mrr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.mrr_forecast(_bridge(spark, data_dir))
+
+
+def customer_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_segmentation(_history(spark, data_dir))
+
+
+def mrr_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.mrr_anomaly_alerts(_bridge(spark, data_dir))
+
+
+def customer_ltv_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.customer_ltv_prediction(_fact(spark, data_dir),
+                                          _read(spark, data_dir, "customers"),
+                                          _read(spark, data_dir, "plans"))
