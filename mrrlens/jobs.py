@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mrrlens import schemas
 from mrrlens.operators import (channels, checks, cohorts, corrections, dimensions, histories, models,
+                               movements,
                                rankings, reconciliation, reports, summaries)
 from mrrlens.operators.fact import distinct_snapshot, fact_customer_month as build_fact
 from mrrlens.plans import refresh
@@ -475,3 +476,13 @@ def customer_ltv_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.customer_ltv_prediction(_fact(spark, data_dir),
                                           _read(spark, data_dir, "customers"),
                                           _read(spark, data_dir, "plans"))
+
+
+# Finer movement splits
+
+def new_mrr_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.new_mrr_split(_fact(spark, data_dir))
+
+
+def plan_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movements.plan_change_split(_history(spark, data_dir))
