@@ -410,7 +410,7 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     facts.build(store.snapshot())
     changes = _read(spark, data_dir, "customer_month_changes")
     store.apply(changes)
-    facts.refresh_customers(store.snapshot(), changes)
+    facts.refresh_customers(store.snapshot_of(changes), changes)
     return facts.fact()
 
 

@@ -56,9 +56,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def replace_partitions(df: DataFrame, path: str, partition_cols) -> None:
     """Overwrite exactly the partitions present in ``df`` under ``path``."""
+    cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col)
+     .partitionBy(*cols)
      .parquet(path))

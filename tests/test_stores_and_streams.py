@@ -54,8 +54,8 @@ def test_merge_reapplied_changes_nothing(spark, small_dir, scratch):
 
 
 def test_merge_in_any_batches_and_order(spark, small_dir, scratch):
-    """Applying the feed newest-first in four slices equals one batch."""
-    store = SnapshotStore(spark, f"{scratch}/snap")
+    """Applying the feed newest-first in four slices equals one batch (bucketed store)."""
+    store = SnapshotStore(spark, f"{scratch}/snap", buckets=4)
     store.initialise(read_source(spark, small_dir, "customer_month"))
     changes = read_source(spark, small_dir, "customer_month_changes")
     for k in (3, 2, 1, 0):
@@ -116,7 +116,11 @@ def test_streaming_bridge_equals_batch_bridge(spark, small_dir, scratch):
 
 def test_streaming_bridge_batch_rerun_is_harmless(spark, small_dir, scratch):
     """Re-running a micro-batch (as after a crash) leaves the bridge unchanged."""
-    live = stream.LiveBridge(spark, f"{scratch}/state")
+    spark.conf.set("mrrlens.store.buckets", "3")
+    try:
+        live = stream.LiveBridge(spark, f"{scratch}/state")
+    finally:
+        spark.conf.unset("mrrlens.store.buckets")
     live.initialise(read_source(spark, small_dir, "customer_month"))
     changes = read_source(spark, small_dir, "customer_month_changes")
     live.apply(changes, 0)
@@ -133,6 +137,16 @@ def test_incremental_refresh_equals_full_rebuild(spark, data_root, folder):
     assert_same_rows(got.collect(), want.collect())
 
 
+def test_fact_store_refresh_in_buckets_equals_rebuild(spark, small_dir, scratch):
+    cm = read_source(spark, small_dir, "customer_month")
+    changes = read_source(spark, small_dir, "customer_month_changes")
+    store = FactStore(spark, f"{scratch}/fact", buckets=5)
+    store.build(distinct_snapshot(cm))
+    store.refresh_customers(expected_merge(spark, small_dir), changes)
+    want = fact_customer_month(expected_merge(spark, small_dir))
+    assert_same_rows(store.fact().collect(), want.collect())
+
+
 def test_fact_store_build_equals_fact(spark, small_dir, scratch):
     cm = read_source(spark, small_dir, "customer_month")
     store = FactStore(spark, f"{scratch}/fact")
