@@ -124,38 +124,46 @@ def check_lifecycle(history: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 # Input validation: per table, rule and column, with the offending rows.
+#
+# Each keyed table is profiled once: its rows grouped on every column with
+# their copy counts (a map-side-combined aggregate, so copies collapse before
+# the shuffle). Conflicting keys, repeat counts and the quarantined rows all
+# come from that profile; the raw table is only scanned again for NULLs.
 
 KEY_TABLES = ("plans", "customers", "customer_month")
 
 
-def _per_row_copies(df: DataFrame) -> DataFrame:
+def row_profile(df: DataFrame) -> DataFrame:
+    """Distinct rows (NULLs equal) with ``_copies``, their number of occurrences."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def _conflicting_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys carrying two or more different rows, with their row counts."""
-    return (_per_row_copies(df).groupBy(*keys)
+def conflicting_keys(profile: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys carrying two or more different rows, with their total row count."""
+    return (profile.groupBy(*keys)
             .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"))
             .filter(F.col("_versions") > 1))
 
 
-def validation_counts(tables: dict[str, DataFrame]) -> DataFrame:
+def validation_counts(tables: dict[str, DataFrame],
+                      profiles: dict[str, DataFrame] | None = None) -> DataFrame:
     """Violations per (table_name, rule, column_name), zero counts included.
 
     not_null: rows with a NULL in a required column; duplicate_key: every row
     of a key carrying differing rows; repeated_row: copies beyond the first.
     """
+    profiles = profiles or {t: row_profile(tables[t]) for t in KEY_TABLES}
     parts = [null_counts(tables[t], t, required_columns(t))
              .select("table_name", F.lit("not_null").alias("rule"), "column_name",
                      F.col("null_rows").alias("violations"))
              for t in schemas.SOURCE_TABLES]
     for t in KEY_TABLES:
         keys = schemas.TABLE_KEYS[t]
-        dup = _conflicting_keys(tables[t], keys).agg(
+        dup = conflicting_keys(profiles[t], keys).agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("violations"))
         parts.append(dup.select(F.lit(t).alias("table_name"), F.lit("duplicate_key").alias("rule"),
                                 F.lit(",".join(keys)).alias("column_name"), "violations"))
-        copies = _per_row_copies(tables[t]).agg(
+        copies = profiles[t].agg(
             F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("violations"))
         parts.append(copies.select(F.lit(t).alias("table_name"),
                                    F.lit("repeated_row").alias("rule"),
@@ -163,8 +171,16 @@ def validation_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def quarantine_rows(tables: dict[str, DataFrame]) -> DataFrame:
+def _repeat(profile: DataFrame, first_copy: int) -> DataFrame:
+    """Each profiled row repeated for its copies numbered ``first_copy`` and up."""
+    return (profile.filter(F.col("_copies") >= first_copy)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(first_copy), F.col("_copies")))))
+
+
+def quarantine_rows(tables: dict[str, DataFrame],
+                    profiles: dict[str, DataFrame] | None = None) -> DataFrame:
     """Each offending row as JSON, tagged with table, rule and column."""
+    profiles = profiles or {t: row_profile(tables[t]) for t in KEY_TABLES}
     parts = []
     for t in schemas.SOURCE_TABLES:
         df = tables[t]
@@ -174,15 +190,15 @@ def quarantine_rows(tables: dict[str, DataFrame]) -> DataFrame:
                 F.lit(t).alias("table_name"), F.lit("not_null").alias("rule"),
                 F.lit(c).alias("column_name"), payload.alias("row_json")))
     for t in KEY_TABLES:
-        df, keys = tables[t], schemas.TABLE_KEYS[t]
-        payload = F.to_json(F.struct(*df.columns))
-        bad = _conflicting_keys(df, keys).select(*keys)
-        parts.append(df.join(bad, keys, "left_semi").select(
+        profile, keys = profiles[t], schemas.TABLE_KEYS[t]
+        payload = F.to_json(F.struct(*tables[t].columns))
+        bad = conflicting_keys(profile, keys).select(*keys)
+        # Keys are matched NULL-safely: a NULL key is one group like any other.
+        offending = profile.join(bad, [profile[k].eqNullSafe(bad[k]) for k in keys], "left_semi")
+        parts.append(_repeat(offending, 1).select(
             F.lit(t).alias("table_name"), F.lit("duplicate_key").alias("rule"),
             F.lit(",".join(keys)).alias("column_name"), payload.alias("row_json")))
-        extra = (_per_row_copies(df).filter(F.col("_copies") > 1)
-                 .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_copies")))))
-        parts.append(extra.select(
+        parts.append(_repeat(profile, 2).select(
             F.lit(t).alias("table_name"), F.lit("repeated_row").alias("rule"),
             F.lit("").alias("column_name"), payload.alias("row_json")))
     return reduce(DataFrame.unionByName, parts)

@@ -17,7 +17,7 @@ from mrrlens.operators import checks, dimensions, reports
 from mrrlens.operators.fact import fact_customer_month
 from mrrlens.sources.catalog import create_layers, declare_raw_tables
 from mrrlens.sources.csv_files import read_csv, write_csv
-from mrrlens.sources.storage import publish_tables
+from mrrlens.sources.storage import cut_lineage, publish_tables
 from mrrlens.sources.tables import read_source
 
 REPORT_TABLES = {"mrr_bridge": "mart.mrr_bridge",
@@ -58,8 +58,9 @@ def input_validation(spark: SparkSession, root: str) -> DataFrame:
     """Check the raw tables, quarantine offending rows and return violation counts."""
     tables = raw_tables(spark)
     create_layers(spark, root, ("quarantine",))
-    publish_tables(spark, {"quarantine.rows": checks.quarantine_rows(tables),
-                           "quarantine.counts": checks.validation_counts(tables)}, root)
+    profiles = {t: cut_lineage(checks.row_profile(tables[t])) for t in checks.KEY_TABLES}
+    publish_tables(spark, {"quarantine.rows": checks.quarantine_rows(tables, profiles),
+                           "quarantine.counts": checks.validation_counts(tables, profiles)}, root)
     return spark.table("quarantine.counts")
 
 
