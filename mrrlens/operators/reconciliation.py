@@ -50,8 +50,11 @@ def signup_mismatch(customers: DataFrame, customer_month: DataFrame,
     cust = dim_customer(customers).select("customer_id", "signup_month")
     billed = customer_month.groupBy("customer_id").agg(
         F.min("month").alias("first_billed_month"))
-    cost = (acquisition_cost.select("customer_id", F.col("signup_month").alias("cost_month"))
-            .join(cust.withColumnRenamed("signup_month", "booked_signup"), "customer_id")
+    # Reduce cost rows to distinct (customer, booking month) before the join, so
+    # a customer with very many cost rows cannot skew the join.
+    booked = (acquisition_cost.select("customer_id", F.col("signup_month").alias("cost_month"))
+              .distinct())
+    cost = (booked.join(cust.withColumnRenamed("signup_month", "booked_signup"), "customer_id")
             .groupBy("customer_id").agg(
                 F.min("cost_month").alias("min_cost_month"),
                 F.max("cost_month").alias("max_cost_month"),
