@@ -91,3 +91,8 @@ def months_between(later: Column | str, earlier: Column | str) -> Column:
 def add_months(month: Column | str, n: Column | int) -> Column:
     """Shift a first-of-month date by ``n`` months, staying on day 1."""
     return F.trunc(F.add_months(col(month), n if isinstance(n, Column) else F.lit(n)), "month")
+
+
+def month_start(year: Column | str, month: Column | str) -> Column:
+    """First day of a month from year and month numbers."""
+    return F.make_date(col(year), col(month), F.lit(1))

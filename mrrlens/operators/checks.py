@@ -213,3 +213,20 @@ def blocking(counts: DataFrame) -> DataFrame:
     return counts.filter(((F.col("rule") == "duplicate_key")
                           | ((F.col("rule") == "not_null") & null_key))
                          & (F.col("violations") > 0))
+
+
+def check_types(strings: DataFrame, schema) -> DataFrame:
+    """Values that do not parse as their declared type, from columns read as text.
+
+    One row per offending (column, value) with the number of rows holding it;
+    an empty field is NULL, not a bad value.
+    """
+    parts = []
+    for f in schema.fields:
+        value = F.col(f.name)
+        bad = strings.filter(value.isNotNull() & value.try_cast(f.dataType).isNull())
+        parts.append(bad.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(f.name).alias("column_name"),
+                             F.lit(f.dataType.simpleString()).alias("declared_type"),
+                             "value", "rows"))
+    return reduce(DataFrame.unionByName, parts)

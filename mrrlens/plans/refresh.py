@@ -16,7 +16,7 @@ from mrrlens import schemas
 from mrrlens.operators import checks, dimensions, reports
 from mrrlens.operators.fact import fact_customer_month
 from mrrlens.sources.catalog import create_layers, declare_raw_tables
-from mrrlens.sources.csv_files import read_csv, write_csv
+from mrrlens.sources.csv_files import read_csv, read_raw, write_csv
 from mrrlens.sources.storage import cut_lineage, publish_tables
 from mrrlens.sources.tables import read_source
 
@@ -36,12 +36,21 @@ def _counts(spark: SparkSession, tables: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def raw_load(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def read_sources(spark: SparkSession, source_dir: str, source_format: str = "parquet"):
+    """The four source tables, from Parquet files or headered CSV folders."""
+    if source_format == "csv":
+        return {name: read_raw(spark, source_dir, name) for name in schemas.SOURCE_TABLES}
+    return {name: read_source(spark, source_dir, name) for name in schemas.SOURCE_TABLES}
+
+
+def raw_load(spark: SparkSession, source_dir: str, root: str,
+             source_format: str = "parquet") -> DataFrame:
     """Load the four source tables unchanged into the raw layer; row count per table.
 
-    Every source schema is checked before anything is written.
+    Every source schema is checked before anything is written; CSV input is
+    parsed fail-fast under the declared schemas.
     """
-    sources = {name: read_source(spark, source_dir, name) for name in schemas.SOURCE_TABLES}
+    sources = read_sources(spark, source_dir, source_format)
     create_layers(spark, root)
     declare_raw_tables(spark, root)
     frames = {f"raw.{name}": df.select(*[f.name for f in schemas.SOURCE_TABLES[name].fields])
@@ -129,13 +138,14 @@ def mart_build(spark: SparkSession, root: str) -> DataFrame:
     return _counts(spark, [f"mart.{t}" for t in MART_TABLES])
 
 
-def monthly_refresh(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def monthly_refresh(spark: SparkSession, source_dir: str, root: str,
+                    source_format: str = "parquet") -> DataFrame:
     """Raw load, validation, staging, mart and reports in order; returns the bridge.
 
     Validation runs before anything downstream is written; when it finds NULL
     or conflicting keys the run stops and the previous publication stays.
     """
-    raw_load(spark, source_dir, root)
+    raw_load(spark, source_dir, root, source_format)
     input_validation(spark, root)
     ensure_valid(spark)
     staging_refresh(spark, root)
@@ -177,3 +187,11 @@ def csv_round_trip(spark: SparkSession, sources: dict[str, DataFrame], folder: s
             (F.count_if(F.col("w") != F.col("r")) == 0).alias("identical"))
             .select(F.lit(name).alias("table_name"), "*"))
     return reduce(DataFrame.unionByName, parts)
+
+
+def publish_view(spark: SparkSession, df: DataFrame, name: str, root: str | None = None) -> None:
+    """Publish ``df`` under ``name``: a session view, and a stored table when ``root`` is given."""
+    if root is not None:
+        publish_tables(spark, {name: df}, root)
+        df = spark.table(name)
+    df.createOrReplaceTempView(name.split(".")[-1])

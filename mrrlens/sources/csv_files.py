@@ -37,3 +37,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
             .option("enforceSchema", "false")
             .option("mode", "FAILFAST")
             .csv(path))
+
+
+def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One of the four source tables from ``folder/<table>`` CSV, under its declared schema."""
+    from mrrlens import schemas
+    return read_csv(spark, f"{folder.rstrip('/')}/{table}", schemas.SOURCE_TABLES[table])
+
+
+def read_strings(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A CSV folder with every declared column read as text, for type checks."""
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    return read_csv(spark, path, text)

@@ -103,3 +103,24 @@ def test_csv_rejects_bad_header_and_values(spark, scratch):
               .toDF("plan_id", "plan_name", "monthly_price"), f"{scratch}/bad")
     with pytest.raises(Exception):
         read_csv(spark, f"{scratch}/bad", schemas.PLANS).collect()
+
+
+def test_refresh_from_csv_sources_matches_parquet(spark, small_dir, scratch):
+    csv_dir = f"{scratch}/csv"
+    for name in schemas.SOURCE_TABLES:
+        write_csv(read_source(spark, small_dir, name), f"{csv_dir}/{name}")
+    from_csv = refresh.monthly_refresh(spark, csv_dir, f"{scratch}/wh", source_format="csv")
+    want = mrr_bridge(fact_customer_month(read_source(spark, small_dir, "customer_month")))
+    assert_same_rows(from_csv.collect(), want.collect(), ordered=True)
+
+
+def test_type_check_reports_unparseable_values(spark, scratch):
+    from mrrlens.operators.checks import check_types
+    from mrrlens.sources.csv_files import read_strings
+    # Made-up rows with a bad id, a bad price and an empty (NULL) price.
+    rows = [("1", "Basic", "50"), ("1.0", "Plus", "100"), ("3", "Pro", "lots"), ("4", "Free", None)]
+    write_csv(spark.createDataFrame(rows, "plan_id string, plan_name string, monthly_price string"),
+              f"{scratch}/plans")
+    got = check_types(read_strings(spark, f"{scratch}/plans", schemas.PLANS), schemas.PLANS)
+    assert sorted((r.column_name, r.value, r.rows) for r in got.collect()) == [
+        ("monthly_price", "lots", 1), ("plan_id", "1.0", 1)]
