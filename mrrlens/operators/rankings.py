@@ -110,15 +110,17 @@ def approx_mrr_percentiles(customer_month: DataFrame, accuracy: int = 10000) ->
 def approx_active_customers(customer_month: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct paying customers per quarter and year.
 
-    The sketch merges across tasks, so no period's customer ids are ever
-    gathered in one place; ``paying_rows`` is exact.
+    Rows are de-duplicated first; then each period keeps one mergeable sketch
+    per task, so no period's customer ids are ever gathered in one place, and
+    ``paying_rows`` is an exact count. (Mixing an exact distinct count into
+    the same aggregate would make Spark carry a sketch per distinct row.)
     """
-    paying = customer_month.filter(F.col("mrr") > 0)
+    paying = distinct_snapshot(customer_month).filter(F.col("mrr") > 0)
     parts = []
-    for period_type, unit in (("quarter", "quarter"), ("year", "year")):
-        start = F.trunc("month", unit).alias("period_start")
+    for period_type in ("quarter", "year"):
+        start = F.trunc("month", period_type).alias("period_start")
         parts.append(paying.groupBy(start).agg(
             F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-            F.count_distinct("customer_id", "month").alias("paying_rows"))
+            F.count(F.lit(1)).alias("paying_rows"))
             .select(F.lit(period_type).alias("period_type"), "*"))
     return parts[0].unionByName(parts[1])

@@ -48,3 +48,12 @@ def test_bridge_scan_reads_only_needed_columns(spark, small_dir):
     text = plan_text(jobs.mrr_bridge(spark, small_dir))
     assert "ReadSchema: struct<customer_id:bigint,month:date,mrr:int>" in text or \
         "struct<customer_id:bigint,month:date,mrr:int>" in text
+
+
+def test_distinct_sketch_is_kept_per_period_not_per_row(spark, small_dir):
+    """No aggregate both groups by customer_id and carries the HyperLogLog buffer."""
+    lines = plan_text(jobs.approx_active_customers(spark, small_dir)).splitlines()
+    for line in lines:
+        if "approx_count_distinct" in line and "keys=[" in line:
+            keys = line.split("keys=[")[1].split("]")[0]
+            assert "customer_id" not in keys, line
