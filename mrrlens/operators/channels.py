@@ -72,7 +72,8 @@ def growth_efficiency_by_channel(fact: DataFrame, customers: DataFrame,
     return rows.select(
         "month_start", "channel", spend_col.alias("marketing_spend"),
         new_col.alias("new_customers"),
-        rounded_ratio((spend_col * 100).cast("decimal(38,0)"), new_col * 100, 2).alias("cac"))
+        rounded_ratio((spend_col * 100).cast("decimal(38,0)"),
+                      new_col.cast("decimal(38,0)") * 100, 2).alias("cac"))
 
 
 def mrr_bridge_by_channel(fact: DataFrame, customers: DataFrame) -> DataFrame:

@@ -114,10 +114,14 @@ def unit_economics(metrics: DataFrame) -> DataFrame:
     Each metric is written as one fraction of whole numbers (spend in cents)
     and rounded once, so LTV and LTV/CAC never see rounded inputs.
     """
+    def whole(name):
+        # 38-digit whole numbers, so products of counts cannot overflow 64 bits.
+        return F.col(name).cast("decimal(38,0)")
+
     spend_cents = (F.col("marketing_spend") * 100).cast("decimal(38,0)")
-    new, active = F.col("new_customers"), F.col("active_customers")
-    beginning, churned = F.col("beginning_active_customers"), F.col("churned_customers")
-    mrr = F.col("total_mrr").cast("decimal(38,0)")
+    new, active = whole("new_customers"), whole("active_customers")
+    beginning, churned = whole("beginning_active_customers"), whole("churned_customers")
+    mrr = whole("total_mrr")
     ltv_num = F.when(beginning != 0, mrr * beginning)
     ltv_cac_num = F.when((beginning != 0) & (new != 0), mrr * beginning * new * 100)
     return metrics.select(
