@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def oracle_queries() -> dict[str, str]:
+def result_statements() -> dict[str, str]:
     folder = resources.files("mrrlens.operators") / "sql"
     return {entry.name[:-4]: entry.read_text(encoding="utf-8")
             for entry in folder.iterdir() if entry.name.endswith(".sql")}

@@ -8,13 +8,13 @@ import duckdb
 import pytest
 
 from mrrlens import jobs, schemas
-from mrrlens.oracle import oracle_queries
+from mrrlens.sql_statements import result_statements
 from tests.compare import assert_same_rows
 
 # The corrected snapshot's SQL is checked against the side-effect-free job.
 JOB_FOR = {"changes_merge": jobs.changes_merge_preview}
 
-ORACLES = oracle_queries()
+STATEMENTS = result_statements()
 
 
 def run_duckdb(data_dir: str, sql: str):
@@ -27,10 +27,10 @@ def run_duckdb(data_dir: str, sql: str):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_matches_sql(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     job = JOB_FOR.get(name) or getattr(jobs, name)
     actual = job(spark, data_dir).collect()
-    expected = run_duckdb(data_dir, ORACLES[name])
+    expected = run_duckdb(data_dir, STATEMENTS[name])
     assert_same_rows(actual, expected)
