@@ -478,6 +478,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = _read(spark, data_dir, "customer_month_changes")
     store.apply(changes)
     facts.refresh_customers(store.snapshot_of(changes), changes)
+    refresh.publish_report_frames(spark, facts.fact(), _read(spark, data_dir, "acquisition_cost"),
+                                  root)
     return facts.fact()
 
 

@@ -117,19 +117,25 @@ def report_frames(fact: DataFrame, acquisition_cost: DataFrame) -> dict[str, Dat
     }
 
 
-def publish_reports(spark: SparkSession, root: str) -> None:
-    """Rebuild the three monthly reports from the stored fact and publish them.
+def publish_report_frames(spark: SparkSession, fact: DataFrame, acquisition_cost: DataFrame,
+                          root: str) -> None:
+    """Publish the three monthly reports built from ``fact``.
 
     They are stored tables (readable outside this session) and also session
     views under their short names.
     """
-    frames = report_frames(spark.table("mart.fact_customer_month"),
-                           spark.table("staging.acquisition_cost"))
-    publish_tables(spark, frames, root)
+    create_layers(spark, root, ("mart",))
+    publish_tables(spark, report_frames(fact, acquisition_cost), root)
     for short, table in REPORT_TABLES.items():
         spark.table(table).createOrReplaceTempView(short)
 
 
+def publish_reports(spark: SparkSession, root: str) -> None:
+    """Rebuild the three monthly reports from the mart fact and publish them."""
+    publish_report_frames(spark, spark.table("mart.fact_customer_month"),
+                          spark.table("staging.acquisition_cost"), root)
+
+
 def mart_build(spark: SparkSession, root: str) -> DataFrame:
     """Build the star schema from staging, republish the reports, count mart rows."""
     staged = {name: spark.table(f"staging.{name}") for name in schemas.SOURCE_TABLES}

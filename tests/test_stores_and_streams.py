@@ -152,3 +152,9 @@ def test_fact_store_build_equals_fact(spark, small_dir, scratch):
     store = FactStore(spark, f"{scratch}/fact")
     store.build(distinct_snapshot(cm))
     assert_same_rows(store.fact().collect(), fact_customer_month(cm).collect())
+
+
+def test_incremental_refresh_republishes_reports(spark, small_dir):
+    jobs.incremental_refresh(spark, small_dir)
+    want = reports.mrr_bridge(fact_customer_month(expected_merge(spark, small_dir)))
+    assert_same_rows(spark.table("mart.mrr_bridge").collect(), want.collect())
