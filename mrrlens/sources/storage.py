@@ -20,6 +20,8 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mrrlens.session import checkpoint_root
+
 
 def version_folder(base: str) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
@@ -52,7 +54,12 @@ def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], root: str)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's reliable checkpoint folder."""
+    """Materialise ``df`` in the session's reliable checkpoint folder.
+
+    The folder is the shared one named by ``spark.checkpoint.dir``; reliable
+    checkpoints survive the loss of the executors that computed them.
+    """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
