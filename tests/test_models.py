@@ -116,3 +116,21 @@ def test_ltv_prediction_covers_paying_customers(spark, small_dir):
     assert got.count() == paying.count()
     assert got.filter((F.col("predicted_ltv") < F.col("realised_revenue"))
                       | (F.col("monthly_churn_probability") <= 0)).count() == 0
+
+
+def test_ltv_prediction_hold_out_year(spark, mid_dir):
+    """Twelve months of predicted revenue against what the customers then paid."""
+    cm = read_source(spark, mid_dir, "customer_month")
+    latest = cm.agg(F.max("month")).first()[0]
+    cut_month = add_months(F.lit(latest), -12)
+    predicted = models.customer_ltv_prediction(
+        fact_customer_month(cm.filter(F.col("month") <= cut_month)),
+        read_source(spark, mid_dir, "customers"), read_source(spark, mid_dir, "plans"),
+        horizon_months=12)
+    actual = (distinct_snapshot(cm).filter(F.col("month") > cut_month)
+              .groupBy("customer_id").agg(F.sum("mrr").alias("actual")))
+    r = (predicted.join(actual, "customer_id", "left").na.fill(0, ["actual"])
+         .agg(F.sum("predicted_future_revenue").alias("p"), F.sum("actual").alias("a"),
+              F.corr("predicted_future_revenue", "actual").alias("corr")).first())
+    assert abs(r.p - r.a) <= 0.05 * r.a
+    assert r.corr >= 0.6
