@@ -100,7 +100,8 @@ def check_lifecycle(history: DataFrame, customers: DataFrame) -> DataFrame:
     latest = history.agg(F.max("month")).scalar()
     signup = customers.dropDuplicates(["customer_id"]).select("customer_id", "signup_month")
     h = history.join(signup, "customer_id", "left")
-    prev_month, prev_mrr, prev_plan = F.col("prev_month"), F.col("prev_mrr_raw"), F.col("prev_plan_id")
+    prev_month, prev_mrr = F.col("prev_month"), F.col("prev_mrr_raw")
+    prev_plan = F.col("prev_plan_id")
     mrr, plan = F.col("mrr"), F.col("plan_id")
     rules = {
         "first_not_at_signup": prev_month.isNull() & F.col("signup_month").isNotNull()

@@ -2,23 +2,10 @@
 
 from __future__ import annotations
 
-import datetime
 import math
 from decimal import Decimal
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return ("f", v)
-    if isinstance(v, Decimal):
-        return ("d", v.normalize() if v == v else v)
-    if isinstance(v, (list, tuple)):
-        return ("l", tuple(_norm(x) for x in v))
-    if isinstance(v, datetime.datetime):
-        return ("t", v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(datetime.timezone.utc).replace(tzinfo=None))
-    return ("v", v)
-
-
 def _sort_key(row):
     return tuple((x is None, repr(x)) for x in row)
 

@@ -78,6 +78,7 @@ def test_plan_names_resolve_after_normalisation(spark):
     res = {r.name_key: (r.plan_ids, r.is_ambiguous)
            for r in dimensions.plan_name_resolution(plans).collect()}
     assert res == {"premium": ([1, 2], True), "stándard nordics": ([3], False)}
-    names = spark.createDataFrame([(" STÁNDARD nordics",), ("premium",), ("Gold",)], "plan_name string")
+    names = spark.createDataFrame([(" STÁNDARD nordics",), ("premium",), ("Gold",)],
+                                  "plan_name string")
     got = {r.plan_name: r.plan_id for r in dimensions.with_plan_id(names, plans).collect()}
     assert got == {" STÁNDARD nordics": 3, "premium": None, "Gold": None}

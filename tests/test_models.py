@@ -103,7 +103,8 @@ def test_anomaly_alerts_flag_a_planted_spike(spark, small_dir):
     last = bridge.agg(F.max("month_start")).first()[0]
     spiked = bridge.withColumn(
         "churned_mrr", F.when(F.col("month_start") == F.lit(last),
-                              (F.col("beginning_mrr") / 2).cast("bigint")).otherwise(F.col("churned_mrr")))
+                              (F.col("beginning_mrr") / 2).cast("bigint"))
+        .otherwise(F.col("churned_mrr")))
     alerts = models.mrr_anomaly_alerts(spiked).filter("is_alert").collect()
     assert any(a.month_start == last and a.metric == "churned_mrr" for a in alerts)
 

@@ -27,10 +27,12 @@ def copy_sources(spark, src, dst, change=None):
 
 
 def test_raw_load_counts_and_rerun(spark, small_dir, scratch):
-    first = {r.table_name: r.row_count for r in refresh.raw_load(spark, small_dir, scratch).collect()}
+    first = {r.table_name: r.row_count
+             for r in refresh.raw_load(spark, small_dir, scratch).collect()}
     for name in schemas.SOURCE_TABLES:
         assert first[name] == read_source(spark, small_dir, name).count()
-    again = {r.table_name: r.row_count for r in refresh.raw_load(spark, small_dir, scratch).collect()}
+    again = {r.table_name: r.row_count
+             for r in refresh.raw_load(spark, small_dir, scratch).collect()}
     assert again == first
     assert_same_rows(spark.table("raw.customers").collect(),
                      read_source(spark, small_dir, "customers").collect())
