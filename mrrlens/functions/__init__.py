@@ -1 +1 @@
-"""Column expressions shared by the operators."""
+"""Column expressions and join helpers shared by the operators."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mrrlens.functions.expressions import plan_name_key
+from mrrlens.functions.joins import PLAN_CATALOGUE, broadcast_bounded
 
 
 def dim_date(customer_month: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def star_join(fact: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFr
     """
     cust = dim_customer(customers)
     return (fact.join(cust, "customer_id", "left")
-            .join(F.broadcast(dim_plan(plans)), "plan_id", "left")
+            .join(broadcast_bounded(dim_plan(plans), PLAN_CATALOGUE), "plan_id", "left")
             .select("customer_id", "month_start", "plan_id", "mrr", "mrr_movement_type",
                     F.year("month_start").alias("year"),
                     F.month("month_start").alias("month_num"),
@@ -56,7 +57,7 @@ def star_join(fact: DataFrame, customers: DataFrame, plans: DataFrame) -> DataFr
 
 def with_list_price(rows: DataFrame, plans: DataFrame) -> DataFrame:
     """Attach ``monthly_price`` by plan id; NULL for no plan or an unknown one."""
-    prices = F.broadcast(plans.select("plan_id", "monthly_price"))
+    prices = broadcast_bounded(plans.select("plan_id", "monthly_price"), PLAN_CATALOGUE)
     return rows.join(prices, "plan_id", "left")
 
 
@@ -82,4 +83,4 @@ def with_plan_id(df: DataFrame, plans: DataFrame, name_col: str = "plan_name") -
                 .select("name_key",
                         F.when(~F.col("is_ambiguous"), F.col("plan_ids")[0]).alias("plan_id")))
     return (df.withColumn("name_key", plan_name_key(name_col))
-            .join(F.broadcast(resolved), "name_key", "left").drop("name_key"))
+            .join(broadcast_bounded(resolved, PLAN_CATALOGUE), "name_key", "left").drop("name_key"))

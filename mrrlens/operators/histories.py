@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrlens.functions.expressions import CHURN, NEW, months_between, ratio
+from mrrlens.functions.joins import PLAN_CATALOGUE, broadcast_bounded
 from mrrlens.operators.fact import distinct_snapshot
 
 
@@ -118,10 +119,10 @@ def plan_transitions(history: DataFrame, plans: DataFrame) -> DataFrame:
                       F.col("plan_id").alias("to_plan_id"))
              .agg(F.count(F.lit(1)).alias("transitions")))
     price = plans.select("plan_id", "monthly_price")
-    from_price = F.broadcast(price.withColumnsRenamed(
-        {"plan_id": "from_plan_id", "monthly_price": "from_price"}))
-    to_price = F.broadcast(price.withColumnsRenamed(
-        {"plan_id": "to_plan_id", "monthly_price": "to_price"}))
+    from_price = broadcast_bounded(price.withColumnsRenamed(
+        {"plan_id": "from_plan_id", "monthly_price": "from_price"}), PLAN_CATALOGUE)
+    to_price = broadcast_bounded(price.withColumnsRenamed(
+        {"plan_id": "to_plan_id", "monthly_price": "to_price"}), PLAN_CATALOGUE)
     labelled = pairs.join(from_price, "from_plan_id", "left").join(to_price, "to_plan_id", "left")
     change = (F.when(F.col("from_price").isNull() | F.col("to_price").isNull(), F.lit(None))
               .when(F.col("to_price") > F.col("from_price"), "upgrade")
@@ -135,9 +136,9 @@ def lifecycle_rates(history: DataFrame, plans: DataFrame) -> DataFrame:
     """Whole-history churn rate, plan change rate and upgrade share."""
     price = plans.select("plan_id", "monthly_price")
     rows = (history
-            .join(F.broadcast(price), "plan_id", "left")
-            .join(F.broadcast(price.withColumnsRenamed(
-                {"plan_id": "prev_plan_id", "monthly_price": "prev_price"})),
+            .join(broadcast_bounded(price, PLAN_CATALOGUE), "plan_id", "left")
+            .join(broadcast_bounded(price.withColumnsRenamed(
+                {"plan_id": "prev_plan_id", "monthly_price": "prev_price"}), PLAN_CATALOGUE),
                 "prev_plan_id", "left"))
     prev_mrr = F.coalesce(F.col("prev_mrr_raw"), F.lit(0))
     existing = prev_mrr > 0

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrlens.functions.expressions import EXPANSION, ratio
+from mrrlens.functions.joins import PER_MONTH, TOP_K, broadcast_bounded
 from mrrlens.operators.fact import distinct_snapshot
 
 
@@ -31,7 +32,7 @@ def top_k_with_ties(rows: DataFrame, value: str, k: int) -> DataFrame:
              .withColumn("rank", (F.col("larger") + 1).cast("int"))
              .filter(F.col("rank") <= k)
              .select("month_start", value, "rank"))
-    return rows.join(F.broadcast(ranks), ["month_start", value])
+    return rows.join(broadcast_bounded(ranks, TOP_K), ["month_start", value])
 
 
 def paying_rows(customer_month: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def revenue_concentration(customer_month: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("paying_customers"),
         F.sum("mrr").cast("bigint").alias("total_mrr"),
         F.sum(F.col("mrr").cast("double") * F.col("mrr")).alias("sum_sq"))
-    counts = value_counts(rows, "mrr").join(F.broadcast(totals), "month_start")
+    counts = value_counts(rows, "mrr").join(broadcast_bounded(totals, PER_MONTH), "month_start")
     top_1pct = F.ceil(F.col("paying_customers") / 100)
     tops = counts.groupBy("month_start").agg(
         _sum_of_largest(F.lit(10)).alias("top10"),

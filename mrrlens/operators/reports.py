@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mrrlens.functions.expressions import (CHURN, CONTRACTION, EXPANSION, NEW, ratio,
                                            rounded_ratio)
+from mrrlens.functions.joins import PER_MONTH, broadcast_bounded
 
 
 def chronological() -> Window:
@@ -147,7 +148,7 @@ def growth_efficiency(fact: DataFrame, acquisition_cost: DataFrame) -> DataFrame
     """
     metrics = customer_counts(fact, "month_start")
     spend = monthly_spend(acquisition_cost)
-    joined = (metrics.join(F.broadcast(spend), "month_start", "left")
+    joined = (metrics.join(broadcast_bounded(spend, PER_MONTH), "month_start", "left")
               .withColumn("marketing_spend",
                           F.coalesce(F.col("spend"), F.lit(0)).cast("decimal(22,2)")))
     return unit_economics(joined).select(*GROWTH_COLUMNS).orderBy("month_start")

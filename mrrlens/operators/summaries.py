@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrlens.functions.expressions import add_months, ratio
+from mrrlens.functions.joins import PLAN_CATALOGUE, broadcast_bounded
 from mrrlens.operators.fact import distinct_snapshot
 from mrrlens.operators.reports import customer_counts
 
@@ -130,7 +131,7 @@ def plan_mix(fact: DataFrame) -> DataFrame:
 def price_variance(customer_month: DataFrame, plans: DataFrame) -> DataFrame:
     """Billed MRR against list price per month and plan: discount and deviating rows."""
     rows = (distinct_snapshot(customer_month).filter(F.col("mrr") > 0)
-            .join(F.broadcast(plans.select("plan_id", "monthly_price")), "plan_id"))
+            .join(broadcast_bounded(plans.select("plan_id", "monthly_price"), PLAN_CATALOGUE), "plan_id"))
     mrr, price = F.col("mrr"), F.col("monthly_price")
     return (rows.groupBy(F.col("month").alias("month_start"), "plan_id").agg(
         F.count(F.lit(1)).alias("rows"),
