@@ -158,3 +158,21 @@ def test_incremental_refresh_republishes_reports(spark, small_dir):
     jobs.incremental_refresh(spark, small_dir)
     want = reports.mrr_bridge(fact_customer_month(expected_merge(spark, small_dir)))
     assert_same_rows(spark.table("mart.mrr_bridge").collect(), want.collect())
+
+
+def test_fact_refresh_rewrites_only_changed_partitions(spark, small_dir, scratch):
+    import glob
+    cm = read_source(spark, small_dir, "customer_month")
+    store = FactStore(spark, f"{scratch}/fact", buckets=4)
+    store.build(distinct_snapshot(cm))
+    files_before = {p: sorted(os.listdir(p)) for p in glob.glob(f"{scratch}/fact/*/*")}
+    one = cm.select("customer_id").limit(1)
+    change = (cm.join(one, "customer_id", "left_semi")
+              .withColumn("mrr", F.col("mrr") + 1))  # made-up correction of one customer
+    snapshot = distinct_snapshot(cm.join(one, "customer_id", "left_anti").unionByName(change))
+    store.refresh_customers(snapshot, one)
+    files_after = {p: sorted(os.listdir(p)) for p in glob.glob(f"{scratch}/fact/*/*")}
+    rewritten = [p for p in files_before if files_after.get(p) != files_before[p]]
+    months = change.select("month").distinct().count()
+    assert 0 < len(rewritten) <= months
+    assert_same_rows(store.fact().collect(), fact_customer_month(snapshot).collect())
