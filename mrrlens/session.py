@@ -43,10 +43,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     they survive the loss of any executor. The folder must be set on the
     session (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
