@@ -566,3 +566,8 @@ def new_mrr_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expansion and contraction MRR per month split into plan changes and price changes."""
     return movements.plan_change_split(_history(spark, data_dir))
+
+
+def plan_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly MRR bridge per plan, with MRR transferred between plans on plan switches."""
+    return movements.plan_bridge(_history(spark, data_dir))
