@@ -133,8 +133,10 @@ def check_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histories breaking the subscription lifecycle: one row per customer, month and rule."""
-    history = histories.row_history(_read(spark, data_dir, "customer_month"))
-    return checks.check_lifecycle(history, _read(spark, data_dir, "customers"))
+    customer_month = _read(spark, data_dir, "customer_month")
+    return checks.check_lifecycle(histories.row_history(customer_month),
+                                  _read(spark, data_dir, "customers"),
+                                  histories.latest_month(customer_month))
 
 
 # Summaries

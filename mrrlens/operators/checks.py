@@ -91,13 +91,16 @@ LIFECYCLE_RULES = ("first_not_at_signup", "skipped_month", "row_after_cancel", "
                    "plan_mrr_mismatch")
 
 
-def check_lifecycle(history: DataFrame, customers: DataFrame) -> DataFrame:
+def check_lifecycle(history: DataFrame, customers: DataFrame, latest=None) -> DataFrame:
     """(customer_id, month, rule) for each customer history breaking the lifecycle.
 
     ``history`` is the distinct snapshot with previous/next-row columns (see
-    ``histories.row_history``). The latest month is a scalar subquery.
+    ``histories.row_history``). ``latest`` is the latest snapshot month as a
+    column, best a scalar subquery over the raw month column
+    (``histories.latest_month``); by default it is taken from ``history``.
     """
-    latest = history.agg(F.max("month")).scalar()
+    if latest is None:
+        latest = history.agg(F.max("month")).scalar()
     signup = customers.dropDuplicates(["customer_id"]).select("customer_id", "signup_month")
     h = history.join(signup, "customer_id", "left")
     prev_month, prev_mrr = F.col("prev_month"), F.col("prev_mrr_raw")

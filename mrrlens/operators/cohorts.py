@@ -25,10 +25,15 @@ def _members(customers: DataFrame, by_channel: bool) -> DataFrame:
 
 
 def _grid(members: DataFrame, latest, cohort_keys: list[str]) -> DataFrame:
-    """Cohort sizes and one row per age from 0 to the latest month."""
-    sizes = members.groupBy(*cohort_keys).agg(F.count(F.lit(1)).alias("cohort_size"))
-    ages = F.sequence(F.lit(0), months_between(latest, "signup_month"))
-    return (sizes.filter(F.col("signup_month") <= latest)
+    """Cohort sizes and one row per age from 0 to the latest month.
+
+    ``latest`` (a scalar subquery) is evaluated once into a column and then
+    referenced, rather than repeated in every expression that needs it.
+    """
+    sizes = (members.groupBy(*cohort_keys).agg(F.count(F.lit(1)).alias("cohort_size"))
+             .withColumn("latest", latest))
+    ages = F.sequence(F.lit(0), months_between("latest", "signup_month"))
+    return (sizes.filter(F.col("signup_month") <= F.col("latest"))
             .select(*cohort_keys, "cohort_size", F.explode(ages).alias("age_months")))
 
 

@@ -16,6 +16,11 @@ from mrrlens.functions.joins import PLAN_CATALOGUE, broadcast_bounded
 from mrrlens.operators.fact import distinct_snapshot
 
 
+def latest_month(customer_month: DataFrame):
+    """The latest snapshot month as a scalar subquery: one scan of the month column."""
+    return customer_month.agg(F.max("month")).scalar()
+
+
 def _by_customer() -> Window:
     return Window.partitionBy("customer_id").orderBy("month")
 
