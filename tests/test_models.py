@@ -135,3 +135,13 @@ def test_ltv_prediction_hold_out_year(spark, mid_dir):
               F.corr("predicted_future_revenue", "actual").alias("corr")).first())
     assert abs(r.p - r.a) <= 0.05 * r.a
     assert r.corr >= 0.6
+
+
+def test_churn_scores_without_enough_history(spark):
+    """Three months of made-up history: no outcome is known, so scores are uninformative."""
+    from mrrlens import schemas
+    from tests.fixtures import PLANS, customers_df, series
+    fact = fact_customer_month(series(spark, A=[50, 50, 50], B=[100, 0, None]))
+    scores = models.churn_propensity(fact, customers_df(spark),
+                                     spark.createDataFrame(PLANS, schemas.PLANS)).collect()
+    assert [(r.customer_id, r.churn_score) for r in scores] == [(1, 0.5)]
