@@ -132,7 +132,9 @@ def initial_plan_mix(customers: DataFrame) -> DataFrame:
     """Signups by initial plan (NULL and unknown ids kept) and their share."""
     per_plan = (dim_customer(customers).groupBy("initial_plan_id")
                 .agg(F.count(F.lit(1)).alias("signups")))
-    total = F.sum("signups").over(Window.partitionBy())
+    # Unknown ids are kept, so the groups are not bounded by the catalogue: the
+    # total is a scalar over the groups (sharing their shuffle), not a window.
+    total = per_plan.agg(F.sum("signups")).scalar()
     return per_plan.withColumn("share", ratio("signups", total))
 
 

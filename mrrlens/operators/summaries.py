@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mrrlens.functions.expressions import add_months, ratio
-from mrrlens.functions.joins import PLAN_CATALOGUE, broadcast_bounded
+from mrrlens.functions.joins import PER_MONTH, PLAN_CATALOGUE, broadcast_bounded
 from mrrlens.operators.fact import distinct_snapshot
 from mrrlens.operators.reports import customer_counts
 
@@ -124,8 +124,10 @@ def plan_mix(fact: DataFrame) -> DataFrame:
                 .groupBy("month_start", "plan_id").agg(
                     F.count(F.lit(1)).alias("active_customers"),
                     F.sum("mrr").cast("bigint").alias("mrr")))
-    month_total = F.sum("active_customers").over(Window.partitionBy("month_start"))
-    return per_plan.withColumn("customer_share", ratio("active_customers", month_total))
+    totals = per_plan.groupBy("month_start").agg(F.sum("active_customers").alias("paying"))
+    return (per_plan.join(broadcast_bounded(totals, PER_MONTH), "month_start")
+            .withColumn("customer_share", ratio("active_customers", "paying"))
+            .drop("paying"))
 
 
 def price_variance(customer_month: DataFrame, plans: DataFrame) -> DataFrame:
