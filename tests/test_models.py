@@ -101,6 +101,7 @@ def test_anomaly_alerts_flag_a_planted_spike(spark, small_dir):
     bridge = reports.mrr_bridge(fact_customer_month(read_source(spark, small_dir,
                                                                 "customer_month")))
     last = bridge.agg(F.max("month_start")).first()[0]
+    # A made-up churn spike in the last month: half of the opening MRR lost.
     spiked = bridge.withColumn(
         "churned_mrr", F.when(F.col("month_start") == F.lit(last),
                               (F.col("beginning_mrr") / 2).cast("bigint"))
