@@ -1,0 +1,30 @@
+-- Monthly MRR bridge per plan, with transfers between plans on plan switches.
+WITH d AS (SELECT DISTINCT customer_id, month, plan_id, mrr FROM customer_month),
+h AS (SELECT d.*, COALESCE(LAG(mrr) OVER w, 0) AS p, LAG(plan_id) OVER w AS pp
+      FROM d WINDOW w AS (PARTITION BY customer_id ORDER BY month)),
+x AS (SELECT month, mrr, p, pp, COALESCE(plan_id, pp) AS e,
+             (pp IS NOT NULL AND COALESCE(plan_id, pp) <> pp) AS sw,
+             CASE WHEN p = 0 AND mrr > 0 THEN 'New' WHEN p > 0 AND mrr = 0 THEN 'Churn'
+                  WHEN p = 0 AND mrr = 0 THEN 'Inactive' WHEN mrr > p THEN 'Expansion'
+                  WHEN mrr > 0 AND mrr < p THEN 'Contraction' WHEN mrr = p AND mrr > 0 THEN 'Flat'
+                  ELSE 'Other' END AS label
+      FROM h),
+i AS (SELECT month, e AS plan_id, sum(mrr) AS ending_mrr, count(*) FILTER (WHERE mrr > 0) AS active,
+             COALESCE(sum(mrr) FILTER (WHERE NOT sw AND label = 'New'), 0) AS nw,
+             COALESCE(sum(mrr - p) FILTER (WHERE NOT sw AND label = 'Expansion'), 0) AS ex,
+             COALESCE(sum(p - mrr) FILTER (WHERE NOT sw AND label = 'Contraction'), 0) AS co,
+             COALESCE(sum(p - mrr) FILTER (WHERE NOT sw AND label = 'Churn'), 0) AS ch,
+             COALESCE(sum(mrr) FILTER (WHERE sw), 0) AS tin
+      FROM x GROUP BY month, e),
+o AS (SELECT month, pp AS plan_id, sum(p) AS tout FROM x WHERE sw GROUP BY month, pp),
+f AS (SELECT COALESCE(i.month, o.month) AS month_start, COALESCE(i.plan_id, o.plan_id) AS plan_id,
+             COALESCE(active, 0) AS active, COALESCE(ending_mrr, 0) AS ending_mrr, COALESCE(nw, 0) AS nw,
+             COALESCE(ex, 0) AS ex, COALESCE(co, 0) AS co, COALESCE(ch, 0) AS ch, COALESCE(tin, 0) AS tin,
+             COALESCE(tout, 0) AS tout
+      FROM i FULL JOIN o ON i.month = o.month AND i.plan_id IS NOT DISTINCT FROM o.plan_id),
+g AS (SELECT *, COALESCE(LAG(ending_mrr) OVER (PARTITION BY plan_id ORDER BY month_start), 0) AS beg FROM f)
+SELECT month_start, plan_id, active::BIGINT AS active_customers, beg::BIGINT AS beginning_mrr,
+       nw::BIGINT AS new_mrr, ex::BIGINT AS expansion_mrr, co::BIGINT AS contraction_mrr, ch::BIGINT AS churned_mrr,
+       tin::BIGINT AS transfer_in_mrr, tout::BIGINT AS transfer_out_mrr, ending_mrr::BIGINT AS ending_mrr,
+       (ending_mrr - (beg + nw + ex - co - ch + tin - tout))::BIGINT AS bridge_diff
+FROM g
