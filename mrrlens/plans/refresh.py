@@ -161,7 +161,12 @@ def monthly_refresh(spark: SparkSession, source_dir: str, root: str,
 
 def report_csv_export(fact: DataFrame, acquisition_cost: DataFrame, folder: str,
                       spark: SparkSession) -> DataFrame:
-    """Write the three reports as headered CSV folders; return the bridge read back."""
+    """Write the three reports as headered CSV folders; return the bridge read back.
+
+    The three exports are separate jobs, so the fact is built once and read
+    back from the checkpoint folder by each of them.
+    """
+    fact = cut_lineage(fact)
     for table, df in report_frames(fact, acquisition_cost).items():
         write_csv(df, f"{folder}/{table.split('.')[1]}")
     return read_report_csv(spark, folder, "mrr_bridge")
