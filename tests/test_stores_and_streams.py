@@ -176,3 +176,25 @@ def test_fact_refresh_rewrites_only_changed_partitions(spark, small_dir, scratch
     months = change.select("month").distinct().count()
     assert 0 < len(rewritten) <= months
     assert_same_rows(store.fact().collect(), fact_customer_month(snapshot).collect())
+
+
+def test_continuous_merge_stream_runs_until_stopped(spark, small_dir, scratch):
+    import threading
+    import time
+    feed_dir = split_feed(spark, small_dir, f"{scratch}/feed")
+    store = SnapshotStore(spark, f"{scratch}/snap")
+    store.initialise(read_source(spark, small_dir, "customer_month"))
+    runner = threading.Thread(target=stream.merge_stream, daemon=True,
+                              args=(stream.read_feed(spark, feed_dir), store, f"{scratch}/ckpt"),
+                              kwargs={"continuous": True})
+    runner.start()
+    deadline = time.time() + 120
+    while time.time() < deadline and not any(
+            q.lastProgress and q.lastProgress["numInputRows"] for q in spark.streams.active):
+        time.sleep(1)
+    for query in spark.streams.active:
+        query.processAllAvailable()
+        query.stop()
+    runner.join(60)
+    assert not runner.is_alive()
+    assert_same_rows(store.snapshot().collect(), expected_merge(spark, small_dir).collect())
