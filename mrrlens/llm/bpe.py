@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mrrlens.llm.arrow_maps import map_batches, text_slices
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 # A Python worker forgets its known chunks beyond this number, which bounds its memory.
 KNOWN_CHUNKS = 400_000
@@ -174,18 +176,6 @@ def load_codec(path: str) -> BpeCodec:
     return BpeCodec(path)
 
 
-def slices(values: list[str], most_chars: int = 4_000_000):
-    """Consecutive runs of the texts of about ``most_chars`` characters, to bound memory."""
-    start = size = 0
-    for i, v in enumerate(values):
-        size += len(v)
-        if size >= most_chars:
-            yield values[start:i + 1]
-            start, size = i + 1, 0
-    if start < len(values):
-        yield values[start:]
-
-
 def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """Token ids of every whole text: ``(id_col, tokens array<int>)``, one row per input row.
@@ -197,7 +187,7 @@ def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id",
         for batch in batches:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             at = 0
-            for part in slices(texts):
+            for part in text_slices(texts):
                 ids = codec.encode(part)
                 offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 flat = pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
@@ -207,7 +197,8 @@ def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id",
                 at += len(part)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(encode, f"`{id_col}` {kind}, tokens array<int>")
+    return map_batches(docs.select(id_col, text_col), encode,
+                       f"`{id_col}` {kind}, tokens array<int>")
 
 
 def decode_documents(encoded: DataFrame, path: str, id_col: str = "doc_id",
@@ -222,7 +213,8 @@ def decode_documents(encoded: DataFrame, path: str, id_col: str = "doc_id",
                                              [id_col, "text"])
 
     kind = encoded.schema[id_col].dataType.simpleString()
-    return encoded.select(id_col, tokens_col).mapInArrow(decode, f"`{id_col}` {kind}, text string")
+    return map_batches(encoded.select(id_col, tokens_col), decode,
+                       f"`{id_col}` {kind}, text string")
 
 
 def round_trip_digests(docs: DataFrame, path: str, id_col: str = "doc_id",
@@ -238,7 +230,7 @@ def round_trip_digests(docs: DataFrame, path: str, id_col: str = "doc_id",
             texts = [t or "" for t in batch.column(1).to_pylist()]
             ids = [(len(x) // 4, hashlib.sha256(x).hexdigest(),
                     hashlib.sha256(codec.decode(x).encode()).hexdigest())
-                   for part in slices(texts) for x in codec.encode(part)]
+                   for part in text_slices(texts) for x in codec.encode(part)]
             counts, id_digests, text_digests = zip(*ids, strict=True) if ids else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(id_digests, pa.string()),
@@ -246,8 +238,9 @@ def round_trip_digests(docs: DataFrame, path: str, id_col: str = "doc_id",
                 [id_col, "n_tokens", "ids_sha256", "decoded_sha256"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(
-        digest, f"`{id_col}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return map_batches(
+        docs.select(id_col, text_col), digest,
+        f"`{id_col}` {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def count_tokens(encoded: DataFrame, tokens_col: str = "tokens") -> DataFrame:

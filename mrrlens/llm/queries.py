@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mrrlens.llm import bpe
+from mrrlens.llm import bpe, language_id, token_counts
 from mrrlens.sources.tables import table_path
 
 
@@ -16,3 +17,22 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; token counts and digests."""
     return bpe.round_trip_digests(read(spark, data_dir, "documents"),
                                   bpe.tokenizer_path(bpe.WORD_TOKENIZER))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the documents that are not held out.
+
+    A quarter of the documents, by a checksum of their id, is held out of the
+    training to measure accuracy on.
+    """
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    docs = read(spark, data_dir, "documents")
+    filters = language_id.train_filters(docs.filter(~held_out))
+    return (language_id.identify_languages(docs, filters)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document and whether it exceeds a 4096-token context."""
+    return token_counts.count_tokens(read(spark, data_dir, "documents"),
+                                     bpe.tokenizer_path(token_counts.PIECE_TOKENIZER))
