@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrlens.llm import bpe, language_id, token_counts
+from mrrlens.llm import bpe, decontamination, language_id, sharding, simhash, token_counts
 from mrrlens.sources.tables import table_path
 
 
@@ -36,3 +36,28 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document and whether it exceeds a 4096-token context."""
     return token_counts.count_tokens(read(spark, data_dir, "documents"),
                                      bpe.tokenizer_path(token_counts.PIECE_TOKENIZER))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicate_groups(read(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of 40 shards whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"))
+    return (sharding.shard_rows(docs, 40, "doc_id")
+            .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                    F.lit(None).cast("int").alias("grown_shard")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in a run of ten words of a benchmark item."""
+    found = decontamination.contamination(read(spark, data_dir, "documents"),
+                                          read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
