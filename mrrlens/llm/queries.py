@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mrrlens.llm import bpe, decontamination, language_id, sharding, simhash, token_counts
+from mrrlens.llm import (
+    bpe,
+    decontamination,
+    html_text,
+    language_id,
+    sharding,
+    simhash,
+    token_counts,
+    url_templates,
+)
 from mrrlens.sources.tables import table_path
 
 
@@ -61,3 +70,23 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+# Rules on where pages may come from: host and path prefix, and what they decide.
+URL_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by rules for its URL, else by its host's path templates."""
+    return url_templates.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.extract_text(read(spark, data_dir, "pages"))
