@@ -10,6 +10,7 @@ from mrrlens.llm import (
     decontamination,
     html_text,
     language_id,
+    secrets,
     sharding,
     simhash,
     token_counts,
@@ -90,3 +91,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_text(read(spark, data_dir, "pages"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate secret of every document with the forest's verdict; values only as digests."""
+    found = secrets.find_secrets(read(spark, data_dir, "documents"))
+    return found.select(F.col("doc").alias("doc_id"), "place", F.length("value").alias("n_chars"),
+                        F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret")

@@ -23,7 +23,7 @@ def test_odd_pages():
     assert alone("") == "" and alone("just text") == "just text"
     assert alone("<p>a</div></b><p>b</article>") == "a\nb"
     assert alone("<p>" + "word " * 100_000) == ("word " * 100_000).strip()
-    assert alone("<div><div>menu</div><div><p>" + "long text " * 20 + "</p></div></div>") == \
+    assert alone("<div><div>menu</div><div class='text'><p>" + "long text " * 20 + "</p></div></div>") == \
         ("long text " * 20).strip()
 
 
