@@ -1,6 +1,6 @@
 """Secrets in texts: candidates judged by a random forest.
 
-Candidates are long strings with a digit. The forest removes the false ones
+Candidates are long strings with a digit or in the format of a known key. The forest removes the false ones
 among them by their length, changes between character classes, the part covered by
 dictionary words, the path they come from and the words around them. It learns from
 labelled findings; ``rule_labels`` makes such labels from formats that are
@@ -29,6 +29,7 @@ HARMLESS_WORDS = r"(?i)(example|sample|dummy|phone|card|commit|sha\d*|md5|uuid|i
 # Key formats of well-known services: a fixed prefix and a fixed alphabet.
 KEY_FORMATS = (r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}"
                r"|AIza[0-9A-Za-z_-]{35}|sk_live_[0-9A-Za-z]{24,})$")
+HINT = "[0-9]|AKIA|gh[pousr]_|xox|AIza|sk_live_"
 CONTACT = r"^([^@]+@[^@]+\.[A-Za-z]{2,}|https?:.*|www\..*|[0-9.+-]+)$"
 FEATURES = ("length", "digits", "capitals", "changes", "distinct", "dictionary", "test_path",
             "secret_near", "harmless_near", "assigned")
@@ -53,9 +54,9 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     words = F.split(F.col(text_col), r"[ \t\n\r]+")
     found = (docs.select(F.col(id_col).alias("doc"), path.alias("path"), words.alias("w"))
              .select("doc", "path", "w", F.posexplode("w").alias("place", "word"))
-             .filter((F.length("word") >= MIN_LENGTH) & F.col("word").rlike("[0-9]"))
+             .filter((F.length("word") >= MIN_LENGTH) & F.col("word").rlike(HINT))
              .withColumn("value", F.regexp_extract("word", VALUE, 1))
-             .filter((F.col("value") != "") & F.col("value").rlike("[0-9]")))
+             .filter(F.col("value").rlike("[0-9]") | F.col("value").rlike(KEY_FORMATS)))
     earlier = F.slice("w", F.greatest(F.col("place") - 1, F.lit(1)), F.least("place", F.lit(2)))
     return found.select(
         "doc", "place", "value",
