@@ -13,14 +13,15 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from mrrlens import schemas
-from mrrlens.operators import (channels, checks, cohorts, corrections, dimensions, histories,
-                               models, movements, rankings, reconciliation, reports, summaries)
+from mrrlens.operators import (channels, checks, cohorts, corrections, delivered_text, dimensions,
+                               histories, models, movements, rankings, reconciliation, reports,
+                               restatements, summaries)
 from mrrlens.operators.fact import distinct_snapshot, fact_customer_month as build_fact
 from mrrlens.plans import refresh
 from mrrlens.plans.fact_store import FactStore
 from mrrlens.plans.snapshot_store import SnapshotStore
 from mrrlens.session import new_run_dir
-from mrrlens.sources.tables import read_source
+from mrrlens.sources.tables import read_source, table_path
 from mrrlens.streaming import corrections as corrections_stream
 
 # The load time at which ``snapshot_as_of`` reconstructs the snapshot.
@@ -103,6 +104,17 @@ def plan_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Checks
 
+def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values in files delivered as text that do not parse as their column's type."""
+    return delivered_text.check_types(_read(spark, data_dir, "import_lines"))
+
+
+def text_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import files delivered as text into typed tables, setting faulty lines aside."""
+    return delivered_text.import_text(spark, _read(spark, data_dir, "import_lines"),
+                                      _warehouse(spark, "text_import"))
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of every required column of the four source tables."""
     tables = {t: _read(spark, data_dir, t)
@@ -216,6 +228,19 @@ def cac_payback(spark: SparkSession, data_dir: str) -> DataFrame:
                                _read(spark, data_dir, "acquisition_cost"))
 
 
+def net_revenue_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net revenue retention per signup cohort and age, with its expansion, contraction and churn."""
+    return cohorts.net_revenue_cohorts(_read(spark, data_dir, "customers"),
+                                       _read(spark, data_dir, "customer_month"))
+
+
+def channel_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months until each channel's monthly signup cohort has paid back its acquisition spend."""
+    return cohorts.channel_payback(_read(spark, data_dir, "customers"),
+                                   _read(spark, data_dir, "customer_month"),
+                                   _read(spark, data_dir, "acquisition_cost"))
+
+
 def signups_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signups per signup month and their running total."""
     return cohorts.signups_by_month(_read(spark, data_dir, "customers"))
@@ -405,6 +430,24 @@ def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.restatement_impact(before, reports.mrr_bridge(build_fact(merged)))
 
 
+def restatement_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's restated MRR, split by the reason noted for the corrections."""
+    return restatements.restatement_by_cause(_read(spark, data_dir, "customer_month"),
+                                             _read(spark, data_dir, "customer_month_changes"),
+                                             _read(spark, data_dir, "change_reasons"))
+
+
+def mrr_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's MRR as it was known one, two and more months after its close."""
+    return restatements.mrr_revision_history(_read(spark, data_dir, "customer_month"),
+                                             _read(spark, data_dir, "customer_month_changes"))
+
+
+def bridge_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers behind each month's gap in the MRR bridge, with amount and cause."""
+    return restatements.bridge_gap_causes(_fact(spark, data_dir))
+
+
 def changes_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late corrections arrive, per corrected month."""
     return corrections.changes_lateness(_read(spark, data_dir, "customer_month_changes"))
@@ -487,11 +530,8 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Streams over the corrections feed
 
-CHANGES_FILE = "customer_month_changes.parquet"
-
-
 def _feed(spark, data_dir):
-    return corrections_stream.read_feed(spark, data_dir, CHANGES_FILE)
+    return corrections_stream.read_feed(spark, table_path(data_dir, "customer_month_changes"))
 
 
 def changes_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -533,7 +573,8 @@ def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each customer paying now churns within six months."""
     model_dir = f"{_warehouse(spark, 'churn_propensity')}/model"
     return models.churn_propensity(_fact(spark, data_dir), _read(spark, data_dir, "customers"),
-                                   _read(spark, data_dir, "plans"), model_dir)
+                                   _read(spark, data_dir, "plans"),
+                                   _read(spark, data_dir, "acquisition_cost"), model_dir)
 
 
 def mrr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

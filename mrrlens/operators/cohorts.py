@@ -119,6 +119,66 @@ def cac_payback(customers: DataFrame, customer_month: DataFrame,
                     payback.cast("int").alias("payback_age_months")))
 
 
+def net_revenue_cohorts(customers: DataFrame, customer_month: DataFrame) -> DataFrame:
+    """Net revenue retention per signup cohort and age against each member's MRR at signup.
+
+    Only members that pay in their signup month count; without a row they are at 0.
+    """
+    members = _members(customers, by_channel=False)
+    rows = (distinct_snapshot(customer_month).select("customer_id", "month", "mrr")
+            .join(members, "customer_id")
+            .withColumn("age_months", months_between("month", "signup_month"))
+            .filter(F.col("age_months") >= 0))
+    own = Window.partitionBy("customer_id")
+    base = F.max(F.when(F.col("age_months") == 0, F.col("mrr"))).over(own)
+    paying = rows.withColumn("base", base).filter(F.col("base") > 0)
+    rise = F.col("mrr").cast("bigint") - F.col("base")
+    flows = paying.groupBy("signup_month", "age_months").agg(
+        F.count(F.lit(1)).alias("present"), F.sum("base").alias("present_base"),
+        F.sum(F.when(rise > 0, rise).otherwise(0)).alias("expansion_mrr"),
+        F.sum(F.when((rise < 0) & (F.col("mrr") > 0), -rise).otherwise(0)).alias("contraction_mrr"),
+        F.sum(F.when(F.col("mrr") <= 0, -rise).otherwise(0)).alias("fallen"))
+    latest = customer_month.agg(F.max("month")).scalar()
+    cohort = Window.partitionBy("signup_month")
+    at_signup = F.col("age_months") == 0
+    table = (_grid(members, latest, ["signup_month"]).join(flows, ["signup_month", "age_months"], "left")
+             .na.fill(0)
+             .withColumn("base_customers", F.max(F.when(at_signup, F.col("present"))).over(cohort))
+             .withColumn("base_mrr", F.max(F.when(at_signup, F.col("present_base"))).over(cohort))
+             # Members without a row at this age have fallen from their base to 0.
+             .withColumn("churned_mrr", F.col("fallen") + F.col("base_mrr") - F.col("present_base")))
+    kept = F.col("base_mrr") + F.col("expansion_mrr") - F.col("contraction_mrr") - F.col("churned_mrr")
+    return table.select("signup_month", F.col("age_months").cast("int"), "base_customers", "base_mrr",
+                        "expansion_mrr", "contraction_mrr", "churned_mrr",
+                        ratio(kept, "base_mrr").alias("nrr"))
+
+
+def channel_payback(customers: DataFrame, customer_month: DataFrame,
+                    acquisition_cost: DataFrame) -> DataFrame:
+    """Months until each channel's monthly signup cohort has paid back its spend.
+
+    The channel is that of the cost rows; a customer with cost rows of two
+    channels belongs fully to both cohorts.
+    """
+    spend = (acquisition_cost
+             .groupBy("customer_id", canonical_channel("acquisition_channel").alias("channel"))
+             .agg(F.coalesce(F.sum("cac"), F.lit(0)).alias("spend")))
+    members = _members(customers, by_channel=False).join(spend, "customer_id")
+    keys = ["signup_month", "channel"]
+    cohorts = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("cohort_size"),
+                                         F.sum("spend").cast("decimal(22,2)").alias("cohort_spend"))
+    rows = distinct_snapshot(customer_month).select("customer_id", "month", "mrr")
+    earned = (_activity(members.select("customer_id", *keys), rows, keys)
+              .withColumn("earned", F.sum("mrr").over(
+                  Window.partitionBy(*keys).orderBy("age_months"))))
+    reached = (earned.join(cohorts, keys).filter(F.col("earned") >= F.col("cohort_spend"))
+               .groupBy(*keys).agg(F.min("age_months").alias("reached")))
+    return (cohorts.join(reached, keys, "left")
+            .select(*keys, "cohort_size", "cohort_spend",
+                    F.when(F.col("cohort_spend") == 0, 0).otherwise(F.col("reached")).cast("int")
+                    .alias("payback_age_months")))
+
+
 def signups_by_month(customers: DataFrame) -> DataFrame:
     """Signups per signup month and their running total."""
     per_month = (dim_customer(customers).groupBy("signup_month")

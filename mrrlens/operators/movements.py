@@ -58,36 +58,36 @@ def plan_bridge(history: DataFrame) -> DataFrame:
 
     Each row counts for its plan, or for the previous row's plan when it has
     none (a cancellation row carries no plan, so its churn belongs to the plan
-    that was left). A row that keeps its plan moves MRR inside that plan as
-    the bridge does (new, expansion, contraction, churn); a row that switches
-    plans moves the previous MRR out of the old plan and the new MRR into the
-    new one. Opening MRR is the plan's ending MRR in the previous month
+    that was left). Every flow is that of the bridge, so the plans add up to
+    it. A customer who pays before and after a switch of plans transfers the
+    previous MRR from the old plan to the new one, where the difference is
+    expansion or contraction; churn belongs to the plan that was left. Opening MRR is the plan's ending MRR in the previous month
     present for that plan; rows are first reduced to one row per
     (month, plan, flow) with map-side aggregation.
     """
     prev = F.coalesce(F.col("prev_mrr_raw"), F.lit(0))
     plan = F.coalesce(F.col("plan_id"), F.col("prev_plan_id"))
-    switched = F.col("prev_plan_id").isNotNull() & (plan != F.col("prev_plan_id"))
+    switched = ((prev > 0) & (F.col("mrr") > 0) & F.col("prev_plan_id").isNotNull()
+                & (plan != F.col("prev_plan_id")))
     label = movement_type(prev, F.col("mrr"))
     rows = history.select(
         F.col("month").alias("month_start"), plan.alias("plan"),
         F.col("prev_plan_id"), switched.alias("switched"), label.alias("label"),
         prev.alias("prev"), F.col("mrr"), (F.col("mrr") - prev).alias("delta"))
-    stay = ~F.col("switched")
     into = rows.groupBy("month_start", F.col("plan").alias("plan_id")).agg(
         F.sum("mrr").cast("bigint").alias("ending_mrr"),
         F.count_if(F.col("mrr") > 0).alias("active_customers"),
-        _sum_if(stay & (F.col("label") == NEW), F.col("mrr")).alias("new_mrr"),
-        _sum_if(stay & (F.col("label") == EXPANSION), F.col("delta")).alias("expansion_mrr"),
-        _sum_if(stay & (F.col("label") == CONTRACTION), -F.col("delta")).alias("contraction_mrr"),
-        _sum_if(stay & (F.col("label") == CHURN), -F.col("delta")).alias("churned_mrr"),
-        _sum_if(F.col("switched"), F.col("mrr")).alias("transfer_in_mrr"))
-    out_of = (rows.filter(F.col("switched"))
-              .groupBy("month_start", F.col("prev_plan_id").alias("plan_id"))
-              .agg(F.sum("prev").cast("bigint").alias("transfer_out_mrr")))
+        _sum_if(F.col("label") == NEW, F.col("mrr")).alias("new_mrr"),
+        _sum_if(F.col("label") == EXPANSION, F.col("delta")).alias("expansion_mrr"),
+        _sum_if(F.col("label") == CONTRACTION, -F.col("delta")).alias("contraction_mrr"),
+        _sum_if(F.col("switched"), F.col("prev")).alias("transfer_in_mrr"))
+    left = F.coalesce("prev_plan_id", "plan")
+    out_of = (rows.filter(F.col("switched") | (F.col("label") == CHURN))
+              .groupBy("month_start", left.alias("plan_id"))
+              .agg(_sum_if(F.col("label") == CHURN, F.col("prev")).alias("churned_mrr"),
+                   _sum_if(F.col("switched"), F.col("prev")).alias("transfer_out_mrr")))
     flows = (into.join(out_of, ["month_start", "plan_id"], "full")
-             .na.fill(0, ["ending_mrr", "active_customers", "transfer_out_mrr"]
-                      + PLAN_BRIDGE_FLOWS[:5]))
+             .na.fill(0, ["ending_mrr", "active_customers", *PLAN_BRIDGE_FLOWS]))
     by_plan = Window.partitionBy("plan_id").orderBy("month_start")
     beginning = F.coalesce(F.lag("ending_mrr").over(by_plan), F.lit(0)).cast("bigint")
     calculated = (F.col("beginning_mrr") + F.col("new_mrr") + F.col("expansion_mrr")

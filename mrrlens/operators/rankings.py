@@ -29,8 +29,8 @@ def value_counts(rows: DataFrame, value: str) -> DataFrame:
 def top_k_with_ties(rows: DataFrame, value: str, k: int) -> DataFrame:
     """Rows whose rank (1 + rows with a larger value in the month) is at most k."""
     ranks = (value_counts(rows, value)
+             .filter(F.col("larger") < k)
              .withColumn("rank", (F.col("larger") + 1).cast("int"))
-             .filter(F.col("rank") <= k)
              .select("month_start", value, "rank"))
     return rows.join(broadcast_bounded(ranks, TOP_K), ["month_start", value])
 

@@ -41,6 +41,18 @@ CUSTOMER_MONTH_CHANGES = T.StructType([
     T.StructField("loaded_at", T.TimestampType(), False),
 ])
 
+CHANGE_REASONS = T.StructType([
+    T.StructField("change_id", T.LongType(), False),
+    T.StructField("reason", T.StringType(), True),
+])
+
+# Source files delivered as text: each line's fields in the order of its table's columns.
+IMPORT_LINES = T.StructType([
+    T.StructField("line_id", T.LongType(), False),
+    T.StructField("table_name", T.StringType(), False),
+    *(T.StructField(f"value_{i}", T.StringType(), True) for i in range(1, 5)),
+])
+
 # The four tables the project ingests, in load order.
 SOURCE_TABLES = {
     "plans": PLANS,
@@ -49,7 +61,8 @@ SOURCE_TABLES = {
     "acquisition_cost": ACQUISITION_COST,
 }
 
-ALL_TABLES = dict(SOURCE_TABLES, customer_month_changes=CUSTOMER_MONTH_CHANGES)
+ALL_TABLES = dict(SOURCE_TABLES, customer_month_changes=CUSTOMER_MONTH_CHANGES,
+                  change_reasons=CHANGE_REASONS, import_lines=IMPORT_LINES)
 
 # Keys declared on the raw tables; acquisition_cost has none.
 TABLE_KEYS = {

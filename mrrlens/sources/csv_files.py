@@ -10,6 +10,7 @@ order differ and fails on the first value that does not parse.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {
@@ -24,6 +25,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# Stands for an empty text while reading, where it would otherwise be NULL or two
+# quotes; private-use characters keep it apart from any delivered text.
+EMPTY = "\uf8ffempty\uf8ff"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -32,11 +36,18 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder under ``schema``, failing fast on bad headers or values."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+    """Read a CSV folder under ``schema``, failing fast on bad headers or values.
+
+    Text may hold line breaks, so a task reads a file whole.
+    """
+    rows = (spark.read.schema(schema).options(**CSV_OPTIONS | {"emptyValue": EMPTY})
             .option("enforceSchema", "false")
+            .option("multiLine", "true")
             .option("mode", "FAILFAST")
             .csv(path))
+    return rows.select(*(
+        F.when(F.col(f.name) == EMPTY, "").otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields))
 
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:

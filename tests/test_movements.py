@@ -38,14 +38,17 @@ def test_plan_bridge_reconciles_and_sums_to_bridge(spark):
     rows = [(1, m("2024-01"), 1, 50), (1, m("2024-02"), 2, 100), (1, m("2024-03"), 2, 100),
             (2, m("2024-01"), 2, 100), (2, m("2024-02"), 2, 120), (2, m("2024-03"), 1, 50),
             (3, m("2024-01"), 1, 50), (3, m("2024-02"), None, 0),
-            (4, m("2024-02"), 1, 40), (4, m("2024-03"), 1, 40)]
+            (4, m("2024-02"), 1, 40), (4, m("2024-03"), 1, 40),
+            # From the free plan to a paid one and back: new revenue, then churn.
+            (5, m("2024-01"), 9, 0), (5, m("2024-02"), 2, 100), (5, m("2024-03"), 9, 0)]
     cm = spark.createDataFrame(rows, schemas.CUSTOMER_MONTH)
     got = {(r.month_start.month, r.plan_id): r
            for r in movements.plan_bridge(histories.row_history(cm)).collect()}
     assert all(r.bridge_diff == 0 for r in got.values())
     feb1, feb2 = got[(2, 1)], got[(2, 2)]
     assert (feb1.transfer_out_mrr, feb1.churned_mrr, feb1.new_mrr) == (50, 50, 40)
-    assert (feb2.transfer_in_mrr, feb2.expansion_mrr) == (100, 20)
+    assert (feb2.transfer_in_mrr, feb2.expansion_mrr, feb2.new_mrr) == (50, 70, 100)
+    assert (got[(3, 2)].churned_mrr, got[(3, 9)].churned_mrr) == (100, 0)
     bridge = {r.month_start.month: r for r in reports.mrr_bridge(fact_customer_month(cm)).collect()}
     for month in (1, 2, 3):
         plans = [r for (mo, _), r in got.items() if mo == month]
@@ -53,4 +56,7 @@ def test_plan_bridge_reconciles_and_sums_to_bridge(spark):
         flows = sum(r.new_mrr + r.expansion_mrr - r.contraction_mrr - r.churned_mrr
                     + r.transfer_in_mrr - r.transfer_out_mrr for r in plans)
         b = bridge[month]
+        assert sum(r.transfer_in_mrr for r in plans) == sum(r.transfer_out_mrr for r in plans)
+        for flow in ("new_mrr", "expansion_mrr", "contraction_mrr", "churned_mrr"):
+            assert sum(r[flow] for r in plans) == b[flow]
         assert flows == b.new_mrr + b.expansion_mrr - b.contraction_mrr - b.churned_mrr
