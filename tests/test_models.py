@@ -27,7 +27,8 @@ def test_churn_scores_hold_out_six_months(spark, mid_dir):
     cut = cm.filter(F.col("month") <= add_months(F.lit(latest), -6))
     scores = models.churn_propensity(fact_customer_month(cut),
                                      read_source(spark, mid_dir, "customers"),
-                                     read_source(spark, mid_dir, "plans"))
+                                     read_source(spark, mid_dir, "plans"),
+                                     read_source(spark, mid_dir, "acquisition_cost"))
     truth = (models.churn_labels(fact_customer_month(cm), latest)
              .filter(F.col("month_start") == add_months(F.lit(latest), -6)))
     joined = scores.join(truth, "customer_id")
@@ -141,8 +142,41 @@ def test_ltv_prediction_hold_out_year(spark, mid_dir):
 def test_churn_scores_without_enough_history(spark):
     """Three months of made-up history: no outcome is known, so scores are uninformative."""
     from mrrlens import schemas
-    from tests.fixtures import PLANS, customers_df, series
+    from tests.fixtures import PLANS, cost_df, customers_df, series
     fact = fact_customer_month(series(spark, A=[50, 50, 50], B=[100, 0, None]))
     scores = models.churn_propensity(fact, customers_df(spark),
-                                     spark.createDataFrame(PLANS, schemas.PLANS)).collect()
+                                     spark.createDataFrame(PLANS, schemas.PLANS),
+                                     cost_df(spark)).collect()
     assert [(r.customer_id, r.churn_score) for r in scores] == [(1, 0.5)]
+
+
+def test_lifetime_value_before_anyone_has_churned(spark):
+    """Two customers who always paid, made up: their expected lifetime is long but finite."""
+    from tests.fixtures import customers_df, plans_df, series
+    fact = fact_customer_month(series(spark, A=[50, 50, 50], B=[100, 100, 100]))
+    rows = models.customer_ltv_prediction(fact, customers_df(spark), plans_df(spark)).collect()
+    assert len(rows) == 2
+    assert all(0 < r.monthly_churn_probability < 0.05 for r in rows)
+    assert all(abs(r.predicted_future_revenue - r.current_mrr * r.expected_remaining_months) < 1e-6 for r in rows)
+
+
+def test_first_gap_after_clean_months_is_an_alert(spark, small_dir):
+    """Made-up bridge whose reconciliation gap is 0 until its last month."""
+    bridge = reports.mrr_bridge(fact_customer_month(read_source(spark, small_dir, "customer_month")))
+    last = bridge.agg(F.max("month_start")).first()[0]
+    gap = F.when(F.col("month_start") == F.lit(last), -5).otherwise(0)
+    alerts = models.mrr_anomaly_alerts(bridge.withColumn("bridge_diff", gap)).filter(
+        "is_alert and metric = 'bridge_diff'").collect()
+    assert [(a.month_start, a.reason) for a in alerts] == [(last, "below_baseline")]
+
+
+def test_segments_are_a_fixed_point(spark, small_dir):
+    """Every customer is nearest to the centre of their own segment."""
+    history = histories.row_history(read_source(spark, small_dir, "customer_month"))
+    z = [f"z_{c}" for c in models.SEGMENT_FEATURES]
+    rows = models.segmentation_features(history).join(
+        models.customer_segmentation(history), "customer_id").select("segment", *z).collect()
+    members = {s: [r[1:] for r in rows if r.segment == s] for s in {r.segment for r in rows}}
+    centres = {s: [sum(c) / len(m) for c in zip(*m, strict=True)] for s, m in members.items()}
+    far = lambda r, s: sum((a - b) ** 2 for a, b in zip(r[1:], centres[s], strict=True))
+    assert all(far(r, r.segment) <= min(far(r, s) for s in centres) + 1e-9 for r in rows)

@@ -96,6 +96,15 @@ def test_csv_round_trip_is_exact(spark, odd_dir, scratch):
     assert all(r.identical and r.rows_written == r.rows_read for r in rows)
 
 
+def test_csv_keeps_awkward_text(spark, scratch):
+    rows = [(1, "", 1), (2, None, 2), (3, "two\nlines\r\nand more", 3), (4, 'a "quoted" one', 4),
+            (5, "back\\slash\\", 5), (6, " spaces , and commas ", 6), (7, '""', 7), (8, '"', 8)]
+    schema = "plan_id long, plan_name string, monthly_price int"
+    write_csv(spark.createDataFrame(rows, schema), f"{scratch}/awkward")
+    got = read_csv(spark, f"{scratch}/awkward", schemas.PLANS).collect()
+    assert sorted(map(tuple, got)) == rows
+
+
 def test_csv_rejects_bad_header_and_values(spark, scratch):
     plans = spark.createDataFrame([(1, "Basic", 50)], schemas.PLANS)
     write_csv(plans.select("plan_name", "plan_id", "monthly_price"), f"{scratch}/swapped")
