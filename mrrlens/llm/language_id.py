@@ -91,6 +91,8 @@ class LanguageFilters:
 
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """Language and share of the evidence for each text; ties go to the more common one."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
         hashes, owner, n_letters = grams(texts)
         counts = self.counts(hashes, owner, len(texts))
         total = counts.sum(axis=1)
@@ -124,13 +126,14 @@ def train_filters(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     About ``docs_per_language`` texts of each language are used at most, chosen
     by a hash of the text, copies once. A language contains an n-gram if at least
     ``min_share`` of its texts do, and at least ``min_ratio`` times the share in
-    the language where the n-gram is most common.
+    the language where the n-gram is most common. Without labelled texts, the
+    filters know no language.
     """
     labelled = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")) \
         .dropna()
     sizes = {r.lang: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
-        raise ValueError("no labelled texts to learn languages from")
+        return build_filters((), [])
     languages = tuple(sorted(sizes, key=lambda x: (-sizes[x], x)))
     part = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*(F.lit(x) for lang in languages for x in (
