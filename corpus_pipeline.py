@@ -7,7 +7,8 @@
 5. Encoding: every text becomes token ids.
 
 A stage takes (spark, documents, data_dir) and works on all that the one before
-kept. All but the last return the columns of the documents.
+kept. All but the last return the columns of the documents. Documents without a
+doc_id or text go in the first stage.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ def keep_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a letter; all others have a most likely language."""
     filters = language_id.train_filters(docs)
+    if not filters.languages:
+        return docs.filter(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(docs, filters)
     return keep_rows(docs, found.filter(F.col("lang_pred") != language_id.UNKNOWN))
 
