@@ -19,6 +19,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mrrlens.session import checkpoint_root
 
@@ -63,10 +64,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def by_partition(df: DataFrame, partition_cols) -> DataFrame:
+    """Bring the rows of a partition together, so that tasks do not each write a file for it.
+
+    Adaptive execution splits large partitions again, so none is left to one task.
+    """
+    return df.hint("rebalance", *map(F.col, partition_cols))
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols) -> None:
     """Overwrite exactly the partitions present in ``df`` under ``path``."""
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    (df.write.mode("overwrite")
+    (by_partition(df, cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols)
      .parquet(path))

@@ -120,3 +120,17 @@ def test_feed_may_be_a_folder_of_part_files(spark, small_dir, scratch):
     assert jobs.changes_dedup_stream(spark, scratch).count() == changes
     volumes = jobs.change_volume_windows(spark, scratch).agg(F.sum("changes")).first()[0]
     assert volumes == changes
+
+
+def test_store_keeps_its_buckets(spark, small_dir, scratch):
+    """A store opened under another setting finds every row where it was put."""
+    from mrrlens.plans.snapshot_store import SnapshotStore
+    changes = read_source(spark, small_dir, "customer_month_changes")
+    SnapshotStore(spark, f"{scratch}/store", buckets=1).initialise(read_source(spark, small_dir, "customer_month"))
+    store = SnapshotStore(spark, f"{scratch}/store", buckets=4)
+    assert store.buckets == 1
+    store.apply(changes)
+    got, want = store.snapshot(), jobs.changes_merge_preview(spark, small_dir)
+    assert got.count() == want.count() and got.exceptAll(want.select(*got.columns)).count() == 0
+    files = [f for f in spark.read.parquet(f"{scratch}/store").inputFiles()]
+    assert len(files) <= 2 * got.select("month").distinct().count()
