@@ -1,10 +1,15 @@
-"""Token counts from a compiled finite-state transducer, without building tokens.
+"""Token counts from a finite-state transducer compiled from a piece model.
 
-A piece model never joins text across certain places: before a run of spaces
-that follows another character, and around a line break. There the tokenizer
-is back in its start state, so it is a deterministic transducer whose paths
-between two such places are words. Each path is compiled on first use into one
-transition, annotated with the number of tokens it emits.
+The model merges characters into pieces, best score first. Whether two pieces can
+stand next to each other depends on nothing but the two, so the last piece of a
+text's encoding follows from the last pieces at the few places where a piece may
+have begun that is still being read. Those are the transducer's state. Each
+character is a transition, annotated with the change in emitted tokens. States and
+transitions are compiled when a text first needs them.
+
+Pieces never reach across a run of spaces that follows another character, or a
+line break. There the transducer is back in its start state, and the path between
+two such places, a word, is kept as one transition with its number of tokens.
 
 A long text is cut into chunks at arbitrary places. A chunk's effect for every
 state the text may be in before it is its *state map*: the open word at its
@@ -29,26 +34,98 @@ PIECE_TOKENIZER = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 PATHS = re.compile(r" *[^ \n]+| +|\n")
 CHUNK_CHARS = 1 << 16
-# A Python worker forgets its transitions beyond this number, which bounds its memory.
-KNOWN_PATHS = 1_000_000
+# A Python worker forgets words and states beyond these numbers, which bounds its memory.
+KNOWN_PATHS = 500_000
+KNOWN_STATES = 500_000
+
+
+class Pieces:
+    """Pieces of a model file, and which of them can stand next to each other."""
+
+    def __init__(self, path: str):
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        special = (model.is_byte, model.is_control, model.is_unknown)
+        self.scores = {model.id_to_piece(i).replace(SPACE_MARK, " "): model.get_score(i)
+                       for i in range(model.get_piece_size()) if not any(test(i) for test in special)}
+        self.begun = {piece[:i] for piece in self.scores for i in range(1, len(piece))}
+        self.pairs: dict[tuple[str, str], bool] = {}
+
+    def merged(self, text: str) -> list[str]:
+        """Pieces of a short text: the best-scored pair merges first, the leftmost of equal ones."""
+        parts = list(text)
+        while True:
+            found = [(-self.scores[pair], i) for i in range(len(parts) - 1)
+                     if (pair := parts[i] + parts[i + 1]) in self.scores]
+            if not found:
+                return parts
+            at = min(found)[1]
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
+    def may_follow(self, last: str, piece: str) -> bool:
+        """Whether ``piece`` can stand after ``last``, which is empty at the start of a path."""
+        known = self.pairs.get((last, piece))
+        if known is None:
+            known = self.merged(last + piece) == ([last, piece] if last else [piece])
+            self.pairs[last, piece] = known
+        return known
+
+
+class State(dict):
+    """A state with its transitions: the next state and the change in emitted tokens by character.
+
+    ``open`` holds each place where a piece may have begun: the text read since,
+    the last piece before it, and the tokens emitted since.
+    """
+
+    def __init__(self, open_pieces: tuple[tuple[str, str, int], ...], transducer: Transitions):
+        super().__init__()
+        self.open = open_pieces
+        self.transducer = transducer
+
+    def __missing__(self, character: str) -> tuple[State, int]:
+        pieces = self.transducer.pieces
+        read = [(text + character, last, since) for text, last, since in self.open]
+        # A character without a piece is emitted as its bytes.
+        newest, change = next(
+            ((text, 1 - since) for text, last, since in read
+             if text in pieces.scores and pieces.may_follow(last, text)),
+            (character, len(character.encode("utf-8", "replace"))))
+        still_open = [(text, last, since + change) for text, last, since in read if text in pieces.begun]
+        self[character] = self.transducer.state((*still_open, ("", newest, 0))), change
+        return self[character]
 
 
 class Transitions(dict):
     """Tokens emitted on each path from the start state back to it, compiled on first use."""
 
     def __init__(self, path: str):
-        super().__init__({" ": 1})
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.line_start = len(self.model.encode("\n"))
+        super().__init__()
+        self.pieces = Pieces(path)
+        self.states: dict[tuple, State] = {}
+        self.forget_states()
+
+    def forget_states(self) -> None:
+        self.states.clear()
+        self.pieces.pairs.clear()
+        self.start = self.state((("", "", 0),))
+
+    def bound_memory(self) -> None:
+        if len(self) > KNOWN_PATHS:
+            self.clear()
+        if len(self.states) > KNOWN_STATES:
+            self.forget_states()
+
+    def state(self, open_pieces: tuple[tuple[str, str, int], ...]) -> State:
+        known = self.states.get(open_pieces)
+        if known is None:
+            known = self.states[open_pieces] = State(open_pieces, self)
+        return known
 
     def __missing__(self, word: str) -> int:
-        # The model puts one space before what it encodes.
-        if word[0] == " ":
-            emitted = len(self.model.encode(word[1:]))
-        else:
-            emitted = len(self.model.encode("\n" + word)) - self.line_start
-        if word == "\n":
-            emitted = self.line_start - 1
+        state, emitted = self.start, 0
+        for character in word:
+            state, change = state[character]
+            emitted += change
         self[word] = emitted
         return emitted
 
@@ -117,12 +194,12 @@ def count_tokens(docs: DataFrame, path: str, limit: int = 4096, id_col: str = "d
     text counts as an empty one, which has no tokens.
     """
     def count(batches):
+        transitions = load_transitions(path)
         for batch in batches:
-            transitions = load_transitions(path)
-            if len(transitions) > KNOWN_PATHS:
-                load_transitions.cache_clear()
-                transitions = load_transitions(path)
-            counts = [running_counts(t.as_py() or "", transitions)[-1] for t in batch.column(2)]
+            counts = []
+            for text in batch.column(2):
+                transitions.bound_memory()
+                counts.append(running_counts(text.as_py() or "", transitions)[-1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(counts, pa.int64())],
                 [id_col, "n_bytes", "n_tokens"])

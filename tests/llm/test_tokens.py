@@ -50,3 +50,14 @@ def test_counts_equal_the_library_at_every_chunk_size(spark, texts):
     for i, text in enumerate(texts[5:]):
         counts = token_counts.running_counts(text, transitions, chunk_chars=1 + i % 9)
         assert counts[-1] == want[i + 5]
+
+
+def test_counting_goes_on_after_forgetting(texts, monkeypatch):
+    path = bpe.tokenizer_path(token_counts.PIECE_TOKENIZER)
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    monkeypatch.setattr(token_counts, "KNOWN_PATHS", 50)
+    monkeypatch.setattr(token_counts, "KNOWN_STATES", 80)
+    transitions = token_counts.Transitions(path)
+    for text in texts[5:500]:
+        transitions.bound_memory()
+        assert token_counts.running_counts(text, transitions)[-1] == len(library.encode(text))
