@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from mrrlens.session import new_run_dir
 
 MIN_LENGTH = 12
-# The last run of characters that keys and tokens are made of.
-VALUE = r"([A-Za-z0-9+/_.@~-]{12,}={0,2})[^A-Za-z0-9=]*$"
+# A run of characters that keys and tokens are made of.
+VALUE = r"[A-Za-z0-9+/_.@~-]{12,}={0,2}"
 SECRET_WORDS = r"(?i)(passw|pwd|secret|token|api.?key|access.?key|credential|auth|private)"
 HARMLESS_WORDS = r"(?i)(example|sample|dummy|phone|card|commit|sha\d*|md5|uuid|isbn|order|invoice)"
 # Key formats of well-known services: a fixed prefix and a fixed alphabet.
@@ -48,14 +48,16 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Strings that could be secrets: ``(doc, place, value, before, after, path)``.
 
     ``place`` is the number of the word in its text and ``before`` and ``after`` are
-    what stands around the string. NULL texts have none.
+    what stands around the string. A word may hold several, as in text without
+    spaces. NULL texts have none.
     """
     path = F.col(path_col).cast("string") if path_col else F.lit(None).cast("string")
     words = F.split(F.col(text_col), r"[ \t\n\r]+")
     found = (docs.select(F.col(id_col).alias("doc"), path.alias("path"), words.alias("w"))
              .select("doc", "path", "w", F.posexplode("w").alias("place", "word"))
              .filter((F.length("word") >= MIN_LENGTH) & F.col("word").rlike(HINT))
-             .withColumn("value", F.regexp_extract("word", VALUE, 1))
+             .withColumn("value", F.explode(F.array_distinct(
+                 F.regexp_extract_all("word", F.lit(VALUE), F.lit(0)))))
              .filter(F.col("value").rlike("[0-9]") | F.col("value").rlike(KEY_FORMATS)))
     earlier = F.slice("w", F.greatest(F.col("place") - 1, F.lit(1)), F.least("place", F.lit(2)))
     return found.select(

@@ -31,6 +31,16 @@ def test_secrets_are_found_and_removed(spark):
         assert tuple(cleaned[doc]) == (doc, want, source, value)
 
 
+def test_every_secret_of_a_text_without_spaces_is_found(spark):
+    packed = f'{{"first":"{KEYS[0]}","second":"{KEYS[1]}","note":"none"}}'
+    docs = spark.createDataFrame([*corpus(), (70, packed, "src", None)], DOCS)
+    found = find_secrets(docs)
+    mine = found.filter("doc = 70 and is_secret")
+    assert sorted(r.value for r in mine.collect()) == sorted(KEYS[:2])
+    cleaned = redact(docs, found).filter("doc_id = 70").first().text
+    assert cleaned == packed.replace(KEYS[0], REDACTED).replace(KEYS[1], REDACTED)
+
+
 def test_labelled_findings_teach_the_forest(spark):
     """Strings of one form are secret or not as the labels say."""
     labelled = spark.createDataFrame(
