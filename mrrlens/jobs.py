@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mrrlens import schemas
 from mrrlens.operators import (channels, checks, cohorts, corrections, delivered_text, dimensions,
                                histories, models, movements, rankings, reconciliation, reports,
-                               restatements, summaries)
+                               restatements, simulation, summaries)
 from mrrlens.operators.fact import distinct_snapshot, fact_customer_month as build_fact
 from mrrlens.plans import refresh
 from mrrlens.plans.fact_store import FactStore
@@ -577,6 +577,19 @@ def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
                                    _read(spark, data_dir, "acquisition_cost"), model_dir)
 
 
+def upsell_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that the MRR of each customer paying now expands within six months."""
+    model_dir = f"{_warehouse(spark, 'upsell_propensity')}/model"
+    return models.upsell_propensity(_fact(spark, data_dir), _read(spark, data_dir, "customers"),
+                                    _read(spark, data_dir, "plans"), model_dir)
+
+
+def lifecycle_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Simulated subscription of every signup, as a baseline for real revenue."""
+    return simulation.lifecycle_simulation(_read(spark, data_dir, "customers"),
+                                           _read(spark, data_dir, "plans"))
+
+
 def mrr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ending MRR for the six months after the latest month, from the recent growth trend."""
     return models.mrr_forecast(_bridge(spark, data_dir))
