@@ -63,6 +63,26 @@ def test_merge_in_any_batches_and_order(spark, small_dir, scratch):
     assert_same_rows(store.snapshot().collect(), expected_merge(spark, small_dir).collect())
 
 
+def test_applying_changes_rewrites_no_stored_file(spark, small_dir, scratch):
+    """A batch adds files only, and a compacted store holds the same rows once."""
+    store = SnapshotStore(spark, f"{scratch}/snap")
+    store.initialise(read_source(spark, small_dir, "customer_month"))
+
+    def files(path):
+        return {os.path.join(folder, f): os.stat(os.path.join(folder, f)).st_mtime_ns
+                for folder, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+    before = files(f"{scratch}/snap")
+    store.apply(read_source(spark, small_dir, "customer_month_changes"))
+    after = files(f"{scratch}/snap")
+    assert before.items() <= after.items() and len(after) > len(before)
+    small = store.compacted(f"{scratch}/small")
+    want = expected_merge(spark, small_dir).collect()
+    assert_same_rows(small.snapshot().collect(), want)
+    stored = spark.read.parquet(f"{scratch}/small")
+    assert stored.count() == stored.select("customer_id", "month").distinct().count()
+
+
 def test_stream_merge_survives_restarts(spark, small_dir, scratch):
     feed_dir = split_feed(spark, small_dir, f"{scratch}/feed")
     store = SnapshotStore(spark, f"{scratch}/snap")
