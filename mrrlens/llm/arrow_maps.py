@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 import mrrlens
@@ -30,13 +31,19 @@ def map_batches(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
-def text_slices(texts: list[str], most_chars: int = 4_000_000):
+def texts_of(column: pa.Array) -> Iterator[str]:
+    """The texts of a column, each read when it is asked for; NULL is an empty text."""
+    return (text.as_py() or "" for text in column)
+
+
+def text_slices(texts: Iterable[str], most_chars: int = 1_000_000) -> Iterator[list[str]]:
     """Consecutive runs of texts of about ``most_chars`` characters, to bound memory."""
-    start = size = 0
-    for i, text in enumerate(texts):
+    part, size = [], 0
+    for text in texts:
+        part.append(text)
         size += len(text)
         if size >= most_chars:
-            yield texts[start:i + 1]
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield texts[start:]
+            yield part
+            part, size = [], 0
+    if part:
+        yield part

@@ -24,11 +24,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mrrlens.llm.arrow_maps import map_batches, text_slices
+from mrrlens.llm.arrow_maps import map_batches, text_slices, texts_of
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 # A Python worker forgets its known chunks beyond this number, which bounds its memory.
-KNOWN_CHUNKS = 400_000
+KNOWN_CHUNKS = 100_000
 SPACES = regex.compile(r"[^\S\x1c-\x1f]+")
 NO_RANK = np.iinfo(np.int64).max
 PAIR_BASE = 1 << 32
@@ -185,9 +185,8 @@ def encode_documents(docs: DataFrame, path: str, id_col: str = "doc_id",
     def encode(batches):
         codec = load_codec(path)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
             at = 0
-            for part in text_slices(texts):
+            for part in text_slices(texts_of(batch.column(1))):
                 ids = codec.encode(part)
                 offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 flat = pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
@@ -227,10 +226,9 @@ def round_trip_digests(docs: DataFrame, path: str, id_col: str = "doc_id",
     def digest(batches):
         codec = load_codec(path)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
             ids = [(len(x) // 4, hashlib.sha256(x).hexdigest(),
                     hashlib.sha256(codec.decode(x).encode()).hexdigest())
-                   for part in text_slices(texts) for x in codec.encode(part)]
+                   for part in text_slices(texts_of(batch.column(1))) for x in codec.encode(part)]
             counts, id_digests, text_digests = zip(*ids, strict=True) if ids else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(id_digests, pa.string()),

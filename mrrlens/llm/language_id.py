@@ -19,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mrrlens.llm.arrow_maps import map_batches, text_slices
+from mrrlens.llm.arrow_maps import map_batches, text_slices, texts_of
 
 UNKNOWN = "und"
 GRAM = 4
 PROBES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)
 # Languages that share one filter word.
 WORD_BITS = 64
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 500_000
 
 
 @lru_cache(maxsize=1)
@@ -184,9 +184,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters, id_col: str =
     """
     def predict(batches):
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
             langs, scores = [], []
-            for part in text_slices(texts, SLICE_CHARS):
+            for part in text_slices(texts_of(batch.column(1)), SLICE_CHARS):
                 found = filters.predict(part)
                 langs += found[0]
                 scores += found[1]

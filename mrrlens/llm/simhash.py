@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mrrlens.llm.arrow_maps import map_batches, text_slices
+from mrrlens.llm.arrow_maps import map_batches, text_slices, texts_of
 from mrrlens.llm.components import connected_components
 from mrrlens.session import new_run_dir
 
@@ -75,8 +75,8 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     """``(id, fingerprint long)`` for every row; NULL texts have fingerprint 0."""
     def compute(batches):
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            found = [fingerprints_of(part, shingle_words) for part in text_slices(texts)]
+            found = [fingerprints_of(part, shingle_words)
+                     for part in text_slices(texts_of(batch.column(1)))]
             flat = np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(flat)], ["id", "fingerprint"])
 
