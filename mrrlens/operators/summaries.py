@@ -149,28 +149,31 @@ def price_variance(customer_month: DataFrame, plans: DataFrame) -> DataFrame:
 def trailing_nrr_12m(customer_month: DataFrame) -> DataFrame:
     """Year-over-year net and gross retention of customers paying 12 months earlier.
 
-    Each paying row is moved 12 months forward and joined to the customer's
-    row in that month on (customer_id, month): an equi-join that shuffles on
-    the composite key, so no month becomes a hot partition.
+    Every row counts twice: as itself, and as the earlier row of the month a year
+    on. One grouping on (customer_id, month) brings both together and lets repeats
+    collapse, so the table is read and shuffled once and no month is a hot key.
+    Months without rows a year earlier are left out.
     """
-    rows = distinct_snapshot(customer_month).select("customer_id", "month", "mrr")
-    base = (rows.filter(F.col("mrr") > 0)
-            .select("customer_id", add_months("month", 12).alias("month"),
-                    F.col("mrr").alias("base_mrr")))
-    current = base.join(rows, ["customer_id", "month"], "left").withColumn(
-        "current", F.coalesce("mrr", F.lit(0)))
-    capped = F.greatest(F.least("base_mrr", "current"), F.lit(0))
-    per_month = current.groupBy(F.col("month").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("base_customers"),
-        F.sum("base_mrr").cast("bigint").alias("base_mrr"),
-        F.sum("current").cast("bigint").alias("current_mrr"),
-        F.sum(capped).cast("bigint").alias("retained_capped_mrr"))
-    months = rows.select(F.col("month").alias("month_start")).distinct()
-    eligible = months.join(
-        months.select(add_months("month_start", 12).alias("month_start")), "month_start")
-    return (eligible.join(per_month, "month_start", "left")
-            .na.fill(0, ["base_customers", "base_mrr", "current_mrr", "retained_capped_mrr"])
-            .select("month_start", "base_customers", "base_mrr", "current_mrr",
-                    "retained_capped_mrr",
-                    ratio("current_mrr", "base_mrr").alias("nrr_12m"),
-                    ratio("retained_capped_mrr", "base_mrr").alias("grr_12m")))
+    mrr, none = F.col("mrr"), F.lit(None).cast("int")
+    twice = F.explode(F.array(
+        F.struct(F.col("month").alias("month_start"), mrr.alias("current"), none.alias("earlier")),
+        F.struct(add_months("month", 12).alias("month_start"), none.alias("current"),
+                 mrr.alias("earlier"))))
+    pairs = (customer_month.select("customer_id", twice.alias("x")).select("customer_id", "x.*")
+             .groupBy("customer_id", "month_start")
+             .agg(F.max("current").alias("current"), F.max("earlier").alias("earlier")))
+    paid = F.col("earlier") > 0
+    now = F.coalesce("current", F.lit(0))
+    capped = F.greatest(F.least("earlier", now), F.lit(0))
+
+    def total(value):
+        return F.coalesce(F.sum(F.when(paid, value)), F.lit(0)).cast("bigint")
+
+    return (pairs.groupBy("month_start").agg(
+        F.count("current").alias("_rows"), F.count("earlier").alias("_earlier_rows"),
+        F.count_if(paid).alias("base_customers"), total(F.col("earlier")).alias("base_mrr"),
+        total(now).alias("current_mrr"), total(capped).alias("retained_capped_mrr"))
+        .filter((F.col("_rows") > 0) & (F.col("_earlier_rows") > 0))
+        .select("month_start", "base_customers", "base_mrr", "current_mrr", "retained_capped_mrr",
+                ratio("current_mrr", "base_mrr").alias("nrr_12m"),
+                ratio("retained_capped_mrr", "base_mrr").alias("grr_12m")))
