@@ -27,9 +27,13 @@ def distinct_snapshot(customer_month: DataFrame) -> DataFrame:
     """Snapshot rows with identical repeats counted once.
 
     Rows equal in (customer_id, month) are copies, so keeping one per key is
-    the same as a full-row ``distinct`` but groups on two narrow columns.
+    the same as a full-row ``distinct`` but groups on two narrow columns. The
+    aggregate names its results anew, so two facts can be compared or joined.
     """
-    return customer_month.dropDuplicates(["customer_id", "month"])
+    key = ["customer_id", "month"]
+    others = [F.first(c).alias(c) for c in customer_month.columns if c not in key]
+    rows = customer_month.groupBy(*key).agg(*others) if others else customer_month.distinct()
+    return rows.select(*customer_month.columns)
 
 
 def classify(rows: DataFrame) -> DataFrame:

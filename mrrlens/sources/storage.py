@@ -33,13 +33,23 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return spark.catalog.tableExists(table)
 
 
+def columns_of(schema) -> list[tuple[str, str]]:
+    return [(field.name, field.dataType.simpleString()) for field in schema.fields]
+
+
 def point_table(spark: SparkSession, table: str, location: str, schema) -> None:
-    """Create ``table`` at ``location`` or re-point an existing one there."""
+    """Create ``table`` at ``location`` or re-point an existing one there.
+
+    A table whose columns have changed is declared anew; its files stay, as they
+    do not belong to the catalog.
+    """
     if table_exists(spark, table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(table)
-    else:
-        spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
+        if columns_of(spark.table(table).schema) == columns_of(schema):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
 
 
 def publish_tables(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> None:

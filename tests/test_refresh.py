@@ -12,6 +12,7 @@ from mrrlens.operators.fact import fact_customer_month
 from mrrlens.operators.reports import mrr_bridge
 from mrrlens.plans import refresh
 from mrrlens.sources.csv_files import read_csv, write_csv
+from mrrlens.sources.storage import publish_tables
 from mrrlens.sources.tables import SchemaMismatch, read_source
 from tests.compare import assert_same_rows
 
@@ -135,3 +136,18 @@ def test_type_check_reports_unparseable_values(spark, scratch):
     got = check_types(read_strings(spark, f"{scratch}/plans", schemas.PLANS), schemas.PLANS)
     assert sorted((r.column_name, r.value, r.rows) for r in got.collect()) == [
         ("monthly_price", "lots", 1), ("plan_id", "1.0", 1)]
+
+
+def test_republished_table_follows_new_columns(spark, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS mart")
+    rows = spark.createDataFrame([(1, "a")], "id bigint, name string")
+    publish_tables(spark, {"mart.changing_columns": rows}, scratch)
+    publish_tables(spark, {"mart.changing_columns": rows.withColumn("size", F.lit(3))}, scratch)
+    assert [tuple(r) for r in spark.table("mart.changing_columns").collect()] == [(1, "a", 3)]
+    publish_tables(spark, {"mart.changing_columns": rows.select("name")}, scratch)
+    assert [tuple(r) for r in spark.table("mart.changing_columns").collect()] == [("a",)]
+
+
+def test_two_facts_can_be_compared(spark, small_dir):
+    source = read_source(spark, small_dir, "customer_month")
+    assert fact_customer_month(source).exceptAll(fact_customer_month(source)).isEmpty()
