@@ -2,7 +2,7 @@
 
 Tokens of a page are its containers (elements by their path of tags and
 classes) and its text blocks. Tokens with the same occurrence vector, the number
-of times they occur on each page of the host, form an equivalence class. Classes
+of times they occur on each distinct page of the host, form an equivalence class. Classes
 that are large and frequent enough are the template; the containers' paths nest
 them into each other. What remains between template tokens are slots, and the slot
 that holds the article is the main text. Blocks that belong to the template
@@ -18,7 +18,6 @@ import html as references
 import re
 from collections import Counter
 from functools import lru_cache
-from zlib import crc32
 
 import pyarrow as pa
 import xxhash
@@ -58,6 +57,11 @@ NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))
 ROOT = 0
 # Share of a page's text that the container of an article without its own element holds.
 MAIN_SHARE = 0.7
+# Columns of a page's tokens: number of occurrences, depth, kind and text size of each.
+PAGE_TOKENS = {
+    "host": pa.string(), "content": pa.int64(), "page_size": pa.int64(), "token": pa.list_(pa.int64()),
+    "n": pa.list_(pa.int64()), "depth": pa.list_(pa.int32()), "article": pa.list_(pa.bool_()),
+    "size": pa.list_(pa.int64())}
 # Hosts whose templates a task may hold in memory; more are joined by shuffling.
 BROADCAST_HOSTS = 20_000
 
@@ -153,42 +157,41 @@ def block_token(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), seed=1) >> 1
 
 
-def token_vectors(pages: DataFrame, id_col: str, url_col: str, html_col: str) -> DataFrame:
-    """Occurrence vectors and text sizes of all tokens of each host."""
+def token_vectors(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+    """Occurrence vectors and text sizes of all tokens of each host.
+
+    Pages of a host with the same main text count once, whatever surrounds it, so
+    that an article served under many addresses does not look like a template.
+    """
     def count(batches):
         for batch in batches:
-            found: dict[tuple[str, int], list] = {}
-            for host, page_id, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            rows = []
+            for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 blocks, counts, kinds = parse(page or "")
                 size = Counter()
                 for text, around in blocks:
                     for c in set(around):
                         size[c] += len(text)
                     counts[block_token(text)] += 1
-                number = crc32(str(page_id).encode()) >> 1
-                for token, n in counts.items():
-                    depth, article = kinds.get(token, (-1, False))
-                    x = found.setdefault((host, token), [depth, article, 0, 0, 0, 0, 0])
-                    x[2] += n * number
-                    x[3] += 1
-                    x[4] = max(x[4], n)
-                    x[5] += size[token]
-                    x[6] += size[ROOT]
-            hosts, tokens = zip(*found, strict=True) if found else ((), ())
-            rows = list(zip(*found.values(), strict=True)) or [()] * 7
+                content = block_token(article_text(page or "", [], []) or "\n".join(t for t, _ in blocks))
+                found = [(t, n, *kinds.get(t, (-1, False)), size[t]) for t, n in sorted(counts.items())]
+                rows.append((host, content, size[ROOT], *map(list, zip(*found, strict=True))))
+            columns = list(zip(*rows, strict=True)) or [()] * len(PAGE_TOKENS)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array(tokens, pa.int64()), pa.array(rows[0], pa.int32()),
-                 pa.array(rows[1], pa.bool_()), *(pa.array(r, pa.int64()) for r in rows[2:])],
-                ["host", "token", "depth", "article", "vector", "pages", "most", "size", "page_size"])
-
-    read = pages.select(host_of(F.col(url_col)).alias("host"), F.col(id_col).alias("id"),
-                        F.col(html_col).alias("html"))
-    return (map_batches(read, count, "host string, token long, depth int, article boolean, "
-                                     "vector long, pages long, most long, size long, page_size long")
+                [pa.array(c, t) for c, t in zip(columns, PAGE_TOKENS.values(), strict=True)], list(PAGE_TOKENS))
+
+    read = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
+    lists = ("token", "n", "depth", "article", "size")
+    number = F.shiftrightunsigned("content", 32)
+    return (map_batches(read, count, "host string, content long, page_size long, token array<long>, "
+                                     "n array<long>, depth array<int>, article array<boolean>, size array<long>")
+            .groupBy("host", "content").agg(F.min(F.struct("page_size", *lists)).alias("page"))
+            .select("host", "content", "page.page_size",
+                    F.inline(F.arrays_zip(*(F.col(f"page.{c}").alias(c) for c in lists))))
             .groupBy("host", "token")
             .agg(F.max("depth").alias("depth"), F.max("article").alias("article"),
-                 *(F.sum(c).alias(c) for c in ("vector", "pages", "size", "page_size")),
-                 F.max("most").alias("most")))
+                 F.sum(F.col("n") * number).alias("vector"), F.count("*").alias("pages"),
+                 F.sum("size").alias("size"), F.sum("page_size").alias("page_size"), F.max("n").alias("most")))
 
 
 def host_templates(vectors: DataFrame, min_pages: int = 10, min_tokens: int = 2,
@@ -241,7 +244,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """
     spark = pages.sparkSession
     folder = new_run_dir(spark, "page_templates")
-    host_templates(token_vectors(pages, id_col, url_col, html_col)).write.parquet(folder)
+    host_templates(token_vectors(pages, url_col, html_col)).write.parquet(folder)
     templates = spark.read.parquet(folder)
     if templates.count() <= BROADCAST_HOSTS:
         templates = F.broadcast(templates)

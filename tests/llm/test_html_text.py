@@ -41,3 +41,14 @@ def test_template_of_a_host(spark):
     assert got.pop(98) == "" and got.pop(99) == "Alone"
     assert got == {i: f"Own text number {i} is here and goes on for a while." for i in range(30)}
     assert extract_text(spark.createDataFrame([], PAGES)).collect() == []
+
+
+def test_copies_are_no_template(spark):
+    """An article under many addresses keeps its text, alone on its host or among other pages."""
+    copy = "<table><tr><td>The same article text on every address.</td></tr><tr><td>Its end.</td></tr></table>"
+    rows = [(i, f"http://one.example/a?ref={i}", f"<nav>Link {i}</nav>{copy}") for i in range(12)]
+    rows += [(20 + i, f"http://more.example/a?page={i}", copy) for i in range(12)]
+    rows += [(40 + i, f"http://more.example/{i}", f"<div><p>Own text {i}.</p></div>") for i in range(40)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert {got[i] for i in range(32) if i in got} == {"The same article text on every address.\nIts end."}
+    assert all(got[40 + i] == f"Own text {i}." for i in range(40))
