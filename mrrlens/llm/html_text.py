@@ -17,7 +17,9 @@ from __future__ import annotations
 import html as references
 import re
 from collections import Counter
+from collections.abc import Container, Sequence
 from functools import lru_cache
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -30,14 +32,16 @@ from mrrlens.session import new_run_dir
 
 # Elements that never hold article text; the first group's content is no markup.
 HIDDEN = ("script", "style", "noscript", "template", "textarea", "select", "iframe", "svg", "title")
-ASIDE = {"head", "nav", "footer", "aside", "form", "button", "menu", "dialog"}
-# Parts of class names, ids and roles that mark something beside the article.
+ASIDE = {"nav", "footer", "button", "menu", "dialog"}
+# Elements that may hold the article too, and parts of class names, ids and roles that hint at
+# something beside it. Page builders put everything in widgets, so these are no hint.
+MAYBE = {"aside", "form"}
 BESIDE = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs",
     "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus",
     "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
     "pagination", "popup", "promo", "promoted", "recommended", "related", "replies", "search",
-    "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "widget",
+    "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
 }
 ARTICLE = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
@@ -57,11 +61,10 @@ NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))
 ROOT = 0
 # Share of a page's text that the container of an article without its own element holds.
 MAIN_SHARE = 0.7
-# Columns of a page's tokens: number of occurrences, depth, kind and text size of each.
+# Columns of a page's tokens: number of occurrences, depth and text size of each.
 PAGE_TOKENS = {
     "host": pa.string(), "content": pa.int64(), "page_size": pa.int64(), "token": pa.list_(pa.int64()),
-    "n": pa.list_(pa.int64()), "depth": pa.list_(pa.int32()), "article": pa.list_(pa.bool_()),
-    "size": pa.list_(pa.int64())}
+    "n": pa.list_(pa.int64()), "depth": pa.list_(pa.int32()), "size": pa.list_(pa.int64())}
 # Hosts whose templates a task may hold in memory; more are joined by shuffling.
 BROADCAST_HOSTS = 20_000
 
@@ -88,40 +91,77 @@ def nested(parent: int, name: str, label: str) -> int:
     return xxhash.xxh64_intdigest(f"{parent}/{name}.{re.sub('[0-9]+', '0', label)}") >> 1
 
 
-def parse(page: str) -> tuple[list[tuple[str, tuple[int, ...]]], Counter, dict[int, tuple[int, bool]]]:
-    """Text blocks with their containers, container counts, and each container's depth and kind.
+class Element(NamedTuple):
+    """A container or marked part of a page: its enclosing element's place in the page, its path's token,
+    depth and kind."""
 
-    Everything beside the article is dropped while reading. Character references
-    are decoded, and white space in a block, line breaks included, is one space.
+    parent: int
+    token: int
+    depth: int
+    kind: str
+
+
+class Block(NamedTuple):
+    """A text block: its element's place in the page, characters outside links, and whether it has a
+    tag of its own, such as a paragraph."""
+
+    text: str
+    element: int
+    weight: int
+    textual: bool
+
+
+def parse(page: str) -> tuple[list[Block], list[Element]]:
+    """All text blocks and elements of a page, the root first and parents before their children.
+
+    Character references are decoded, and white space in a block, line breaks
+    included, is one space.
     """
-    blocks: list[tuple[str, tuple[int, ...]]] = []
-    counts, kinds = Counter([ROOT]), {ROOT: (0, False)}
-    # Open elements: name, containers around their text, whether they are dropped, in an article.
-    stack: list[tuple[str, tuple[int, ...], bool, bool]] = [("", (ROOT,), False, False)]
+    blocks: list[Block] = []
+    elements = [Element(ROOT, ROOT, 0, "")]
+    # Open tags: name, element around their text, whether they are in an article.
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]
     text: list[str] = []
+    # Characters in links, the marked inline element of the block, and whether text stands outside it.
+    linked, marked, mixed, in_link = 0, 0, False, False
+
+    def add(piece: str):
+        nonlocal linked, mixed
+        text.append(piece)
+        if in_link:
+            linked += len(piece)
+        if stack[-1][0] not in INLINE and not piece.isspace():
+            mixed = True
 
     def end_block():
+        nonlocal linked, marked, mixed, in_link
         if text:
             joined = " ".join(references.unescape("".join(text)).split())
             if joined:
-                blocks.append((joined, stack[-1][1]))
+                name, element, _ = next(x for x in reversed(stack) if x[0] not in INLINE)
+                # A marked inline element within a sentence belongs to the sentence.
+                blocks.append(Block(joined, marked if marked and not mixed else element,
+                                    max(len(joined) - linked, 0), name in TEXTUAL))
+                in_link = False
             text.clear()
+        linked, marked, mixed = 0, 0, False
 
     at = 0
     for tag in MARKUP.finditer(page):
-        if tag.start() > at and not stack[-1][2]:
-            text.append(page[at:tag.start()])
+        if tag.start() > at:
+            add(page[at:tag.start()])
         at = tag.end()
         name = (tag["name"] or "").lower()
         if not name:
             continue
-        _, around, dropped, in_article = stack[-1]
         if name in VOID:
             if name == "hr":
                 end_block()
-            elif name == "br" and not dropped:
+            elif name == "br":
                 text.append(" ")
             continue
+        if name == "a":
+            in_link = not tag["end"] and "href" in tag["rest"].lower()
         if tag["end"]:
             if name not in INLINE:
                 end_block()
@@ -130,33 +170,134 @@ def parse(page: str) -> tuple[list[tuple[str, tuple[int, ...]]], Counter, dict[i
                 del stack[place:]
             continue
         label, parts = described(tag["rest"])
-        beside = name in ASIDE or (name == "header" and not in_article) or (
-            name not in ARTICLE and name not in ("html", "body")
-            and (not BESIDE.isdisjoint(parts) or (not in_article and "header" in parts)))
-        if name in INLINE:
-            if dropped or beside:
-                stack.append((name, around, True, in_article))
+        if name not in INLINE:
+            end_block()
+            while stack[-1][0] in INLINE:
+                stack.pop()
+            if stack[-1][0] == "p" or (stack[-1][0] == name and name in TEXTUAL):
+                stack.pop()
+        _, around, in_article = stack[-1]
+        kind = ""
+        if name in ARTICLE:
+            kind = "article"
+        elif name in ASIDE:
+            kind = "aside"
+        elif name not in ("html", "body") and (
+                not BESIDE.isdisjoint(parts) or name in MAYBE
+                or (not in_article and (name == "header" or "header" in parts))):
+            kind = "hint"
+        if name in INLINE and not kind:
+            if stack[-1][0] in INLINE and stack[-1][0] == name:
+                stack.append(stack[-1])
             continue
-        end_block()
-        if stack[-1][0] == "p" or (stack[-1][0] == name and name in TEXTUAL):
-            stack.pop()
-            _, around, dropped, in_article = stack[-1]
-        if name not in TEXTUAL and not (dropped or beside):
-            token = nested(around[-1], name, label)
-            around = (*around, token)
-            counts[token] += 1
-            kinds[token] = (len(around), name in ARTICLE)
-        stack.append((name, around, dropped or beside, in_article or name in ARTICLE))
-    if at < len(page) and not stack[-1][2]:
-        text.append(page[at:])
+        if kind or name not in TEXTUAL:
+            parent = elements[around]
+            elements.append(Element(around, nested(parent.token, name, label), parent.depth + 1, kind))
+            if name in INLINE:
+                marked = marked or len(elements) - 1
+                stack.append((name, around, in_article))
+                continue
+            around = len(elements) - 1
+        stack.append((name, around, in_article or name in ARTICLE))
+    if at < len(page):
+        add(page[at:])
     end_block()
-    return blocks, counts, kinds
+    return blocks, elements
+
+
+def sums(elements: list[Element], values: list[int]) -> list[int]:
+    """The values of elements with those of all elements in them."""
+    total = list(values)
+    for i in range(len(elements) - 1, 0, -1):
+        total[elements[i].parent] += total[i]
+    return total
+
+
+def parts_beside(blocks: list[Block], elements: list[Element], main: Container[int] = ()) -> list[bool]:
+    """Which elements stand beside the article.
+
+    Elements for navigation do unless they hold an article. A name or tag that only hints at it
+    counts for small parts: not for one that holds the article, most of the text around it together with
+    its like, or a token of ``main``.
+    """
+    beside = [False] * len(elements)
+    if not any(e.kind for e in elements):
+        return beside
+    own = [0] * len(elements)
+    for block in blocks:
+        own[block.element] += block.weight
+    # The article and the marked part that each element is in, if any.
+    article, marked = [0] * len(elements), [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        article[i] = i if e.kind == "article" else article[e.parent]
+        marked[i] = e.kind in ("aside", "hint") or marked[e.parent]
+    in_articles = sums(elements, [n if a else 0 for n, a in zip(own, article, strict=True)])
+    # Text of the article elements in each element.
+    holds = [0] * len(elements)
+    for i in range(len(elements) - 1, 0, -1):
+        if elements[i].kind == "article":
+            holds[i] = in_articles[i]
+        holds[elements[i].parent] += holds[i]
+    clear = sum(n for n, a, m in zip(own, article, marked, strict=True) if a and not m)
+    navigation = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        navigation[i] = navigation[e.parent] or (e.kind == "aside" and not holds[i])
+    if clear:
+        # With an article elsewhere, only paragraphs and the like weigh as text outside it.
+        for block in blocks:
+            if not (block.textual or article[block.element]):
+                own[block.element] -= block.weight
+    size = sums(elements, [0 if n else x for n, x in zip(navigation, own, strict=True)])
+    alike = Counter()
+    for i, e in enumerate(elements):
+        if e.kind == "hint":
+            alike[e.token] += size[i]
+    for i, e in enumerate(elements[1:], 1):
+        if beside[e.parent] or navigation[i]:
+            beside[i] = True
+        elif e.kind in ("aside", "hint") and e.token not in main:
+            most = 2 * max(alike[e.token], size[i]) > size[article[e.parent]]
+            beside[i] = holds[i] < clear if holds[i] else not most
+    return beside
 
 
 def block_token(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "replace"), seed=1) >> 1
 
 
+def text_sizes(blocks: list[Block], elements: list[Element], beside: list[bool]) -> list[int]:
+    """Text outside links that each element holds, without parts beside the article."""
+    own = [0] * len(elements)
+    for block in blocks:
+        if not beside[block.element]:
+            own[block.element] += block.weight
+    return sums(elements, own)
+
+
+def article_blocks(blocks: list[Block], elements: list[Element], beside: list[bool],
+                   main: Sequence[int] = ()) -> list[str]:
+    """Text blocks of the slot that holds the article.
+
+    The slot's core are the outermost article elements if they hold most of the text, else the first
+    container of ``main`` on the page or the deepest with most of the text.
+    """
+    size = text_sizes(blocks, elements, beside)
+    core = [False] * len(elements)
+    for i, e in enumerate(elements[1:], 1):
+        core[i] = not beside[i] and (core[e.parent] or e.kind == "article")
+    in_articles = sum(b.weight for b in blocks if core[b.element])
+    if not any(core[b.element] for b in blocks) or 2 * in_articles < size[0]:
+        present = {e.token for i, e in enumerate(elements) if not beside[i] and size[i]}
+        token = next((t for t in main if t in present), None)
+        if token is None:
+            large = [i for i, n in enumerate(size) if n and n >= MAIN_SHARE * size[0]] or [0]
+            token = elements[max(large, key=lambda i: (elements[i].depth, -i))].token
+        core = [False] * len(elements)
+        for i, e in enumerate(elements):
+            core[i] = not beside[i] and (core[e.parent] or e.token == token)
+    return [b.text for b in blocks if core[b.element]]
+
+
 def token_vectors(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
     """Occurrence vectors and text sizes of all tokens of each host.
 
@@ -167,31 +308,33 @@ def token_vectors(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
         for batch in batches:
             rows = []
             for host, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                blocks, counts, kinds = parse(page or "")
-                size = Counter()
-                for text, around in blocks:
-                    for c in set(around):
-                        size[c] += len(text)
-                    counts[block_token(text)] += 1
-                content = block_token(article_text(page or "", [], []) or "\n".join(t for t, _ in blocks))
-                found = [(t, n, *kinds.get(t, (-1, False)), size[t]) for t, n in sorted(counts.items())]
-                rows.append((host, content, size[ROOT], *map(list, zip(*found, strict=True))))
+                blocks, elements = parse(page or "")
+                beside = parts_beside(blocks, elements)
+                size = text_sizes(blocks, elements, beside)
+                counts, kinds = Counter(block_token(b.text) for b in blocks), {}
+                for e, n in zip(elements, size, strict=True):
+                    counts[e.token] += 1
+                    kinds[e.token] = (e.depth, kinds.get(e.token, (0, 0))[1] + n)
+                content = block_token("\n".join(article_blocks(blocks, elements, beside))
+                                      or "\n".join(b.text for b in blocks))
+                found = [(t, n, *kinds.get(t, (-1, 0))) for t, n in sorted(counts.items())]
+                rows.append((host, content, size[0], *map(list, zip(*found, strict=True))))
             columns = list(zip(*rows, strict=True)) or [()] * len(PAGE_TOKENS)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, PAGE_TOKENS.values(), strict=True)], list(PAGE_TOKENS))
 
     read = pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).alias("html"))
-    lists = ("token", "n", "depth", "article", "size")
+    lists = ("token", "n", "depth", "size")
     number = F.shiftrightunsigned("content", 32)
     return (map_batches(read, count, "host string, content long, page_size long, token array<long>, "
-                                     "n array<long>, depth array<int>, article array<boolean>, size array<long>")
+                                     "n array<long>, depth array<int>, size array<long>")
             .groupBy("host", "content").agg(F.min(F.struct("page_size", *lists)).alias("page"))
             .select("host", "content", "page.page_size",
                     F.inline(F.arrays_zip(*(F.col(f"page.{c}").alias(c) for c in lists))))
             .groupBy("host", "token")
-            .agg(F.max("depth").alias("depth"), F.max("article").alias("article"),
-                 F.sum(F.col("n") * number).alias("vector"), F.count("*").alias("pages"),
-                 F.sum("size").alias("size"), F.sum("page_size").alias("page_size"), F.max("n").alias("most")))
+            .agg(F.max("depth").alias("depth"), F.sum(F.col("n") * number).alias("vector"),
+                 F.count("*").alias("pages"), F.sum("size").alias("size"),
+                 F.sum("page_size").alias("page_size"), F.max("n").alias("most")))
 
 
 def host_templates(vectors: DataFrame, min_pages: int = 10, min_tokens: int = 2,
@@ -200,13 +343,13 @@ def host_templates(vectors: DataFrame, min_pages: int = 10, min_tokens: int = 2,
 
     A class is valid if it has at least ``min_tokens`` tokens that occur once a
     page, on at least ``min_pages`` pages and ``min_share`` of the host's. ``main``
-    are the containers an article may be in, best first; ``repeated`` are the text
+    are the containers that hold most of the pages' text, deepest first; ``repeated`` are the text
     blocks of the template.
     """
     host_pages = vectors.filter(F.col("token") == ROOT).select("host", F.col("pages").alias("all"))
     once = vectors.filter((F.col("most") == 1) & (F.col("pages") >= min_pages))
-    best = F.struct((~F.col("article")).alias("other"), (-F.col("depth")).alias("up"), "token")
-    holds = F.col("article") | (F.col("size") >= MAIN_SHARE * F.col("page_size"))
+    best = F.struct((-F.col("depth")).alias("up"), "token")
+    holds = (F.col("size") > 0) & (F.col("size") >= MAIN_SHARE * F.col("page_size"))
     return (once.groupBy("host", "vector", "pages")
             .agg(F.count("*").alias("tokens"), F.max("depth").alias("deepest"),
                  F.collect_list(F.when((F.col("depth") > 0) & holds, best)).alias("main"),
@@ -220,19 +363,11 @@ def host_templates(vectors: DataFrame, min_pages: int = 10, min_tokens: int = 2,
 
 def article_text(page: str, main: list[int], repeated: list[int]) -> str:
     """Text of the slot that holds the article, its blocks joined by line breaks."""
-    blocks, counts, kinds = parse(page)
-    slot = next((token for token in main if token in counts), None)
-    if slot is None:
-        # No template fits: the article element, else the deepest container with most of the text.
-        size = Counter()
-        for text, around in blocks:
-            for c in set(around):
-                size[c] += len(text)
-        slot = max((c for c in counts if kinds[c][1] or size[c] >= MAIN_SHARE * size[ROOT]),
-                   key=lambda c: (kinds[c][1] and size[c] > 0, kinds[c][0], -c), default=ROOT)
+    blocks, elements = parse(page)
     template = set(repeated)
-    return "\n".join(text for text, around in blocks
-                     if slot in around and not (template and block_token(text) in template))
+    beside = parts_beside(blocks, elements, set(main))
+    return "\n".join(text for text in article_blocks(blocks, elements, beside, main)
+                     if not (template and block_token(text) in template))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -52,3 +52,20 @@ def test_copies_are_no_template(spark):
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert {got[i] for i in range(32) if i in got} == {"The same article text on every address.\nIts end."}
     assert all(got[40 + i] == f"Own text {i}." for i in range(40))
+
+
+def test_names_only_hint_at_parts_beside_the_article():
+    """A listed word in a name drops small parts, never what holds the article or most of the text."""
+    text = ("Long text of the article goes here. " * 5).strip()
+    for page in (
+            f'<div class="content-with-sidebar"><article><p>{text}</p></article></div>',
+            f'<main><div class="elementor-widget-container"><article><p>{text}</p></article></div>'
+            '<div class="sidebar"><p>Side</p></div></main>',
+            f'<form id="search"><div class="x"><p>{text}</p></div></form><div class="ad">Buy</div>',
+            f'<article><div class="content-with-sidebar"><p>{text}</p><div class="ad">Buy</div></div></article>',
+            f'<main><article><p>{text}</p></article><aside><article><p>Next</p></article></aside></main>'):
+        assert alone(page) == text
+    assert alone("<article><p>Short.</p></article><div class='ad'>A longer text to buy things</div>") == "Short."
+    assert alone('<p>Use the <span class="search-term">right</span> word</p>') == "Use the right word"
+    assert alone("".join(f'<div class="search-result"><p>Found {i}</p></div>' for i in range(4))) == \
+        "Found 0\nFound 1\nFound 2\nFound 3"
