@@ -185,7 +185,7 @@ def parse(page: str) -> tuple[list[Block], list[Element]]:
         elif name not in ("html", "body") and (
                 not BESIDE.isdisjoint(parts) or name in MAYBE
                 or (not in_article and (name == "header" or "header" in parts))):
-            kind = "hint"
+            kind = "header" if BESIDE.isdisjoint(parts) and name not in MAYBE else "hint"
         if name in INLINE and not kind:
             if stack[-1][0] in INLINE and stack[-1][0] == name:
                 stack.append(stack[-1])
@@ -230,7 +230,7 @@ def parts_beside(blocks: list[Block], elements: list[Element], main: Container[i
     article, marked = [0] * len(elements), [False] * len(elements)
     for i, e in enumerate(elements[1:], 1):
         article[i] = i if e.kind == "article" else article[e.parent]
-        marked[i] = e.kind in ("aside", "hint") or marked[e.parent]
+        marked[i] = e.kind in ("aside", "hint", "header") or marked[e.parent]
     in_articles = sums(elements, [n if a else 0 for n, a in zip(own, article, strict=True)])
     # Text of the article elements in each element.
     holds = [0] * len(elements)
@@ -250,12 +250,15 @@ def parts_beside(blocks: list[Block], elements: list[Element], main: Container[i
     size = sums(elements, [0 if n else x for n, x in zip(navigation, own, strict=True)])
     alike = Counter()
     for i, e in enumerate(elements):
-        if e.kind == "hint":
+        if e.kind in ("hint", "header"):
             alike[e.token] += size[i]
     for i, e in enumerate(elements[1:], 1):
         if beside[e.parent] or navigation[i]:
             beside[i] = True
-        elif e.kind in ("aside", "hint") and e.token not in main:
+        elif e.kind == "header" and main and not clear:
+            # The template tells the site's header from the article's.
+            continue
+        elif e.kind in ("aside", "hint", "header") and e.token not in main:
             most = 2 * max(alike[e.token], size[i]) > size[article[e.parent]]
             beside[i] = holds[i] < clear if holds[i] else not most
     return beside
@@ -279,7 +282,9 @@ def article_blocks(blocks: list[Block], elements: list[Element], beside: list[bo
     """Text blocks of the slot that holds the article.
 
     The slot's core are the outermost article elements if they hold most of the text, else the first
-    container of ``main`` on the page or the deepest with most of the text.
+    container of ``main`` on the page or the deepest with most of the text. The slot reaches out to text
+    that stands directly in the containers around the core, such as a title and a lead, and without article
+    elements to all paragraphs and the like. Links outside the core are navigation.
     """
     size = text_sizes(blocks, elements, beside)
     core = [False] * len(elements)
@@ -295,7 +300,10 @@ def article_blocks(blocks: list[Block], elements: list[Element], beside: list[bo
         core = [False] * len(elements)
         for i, e in enumerate(elements):
             core[i] = not beside[i] and (core[e.parent] or e.token == token)
-    return [b.text for b in blocks if core[b.element]]
+    holds_core = sums(elements, core)
+    marked = any(c and e.kind == "article" for c, e in zip(core, elements, strict=True))
+    return [b.text for b in blocks if core[b.element] or (
+        b.weight and not beside[b.element] and (holds_core[b.element] or (b.textual and not marked)))]
 
 
 def token_vectors(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:

@@ -69,3 +69,25 @@ def test_names_only_hint_at_parts_beside_the_article():
     assert alone('<p>Use the <span class="search-term">right</span> word</p>') == "Use the right word"
     assert alone("".join(f'<div class="search-result"><p>Found {i}</p></div>' for i in range(4))) == \
         "Found 0\nFound 1\nFound 2\nFound 3"
+
+
+def test_the_whole_article_stays():
+    """Title, lead and parts of the text outside the container with most of it belong to the article."""
+    text = ("Long text of the article goes here. " * 5).strip()
+    low = '<div class="low">Imprint</div><ul><li><a href="/x">Other page</a></li></ul>'
+    whole = f"Title\nLead\n{text}\nThe end."
+    for page in (
+            f'<div class="post"><h1>Title</h1><p>Lead</p><div class="body"><p>{text}</p></div><p>The end.</p></div>',
+            f'<h1>Title</h1><div><p>Lead</p></div><div class="body"><p>{text}</p></div><div><p>The end.</p></div>',
+            f'<main><h1>Title</h1><p>Lead</p><article><p>{text}</p></article><p>The end.</p></main>',
+            f'<div><h1>Title</h1><p>Lead</p><article><p>{text}</p><p>The end.</p></article></div>'):
+        assert alone(page + low) == whole
+
+
+def test_headers_of_articles_on_a_host_stay(spark):
+    def page(i):
+        return (f'<header><p>Site name</p></header><div class="post"><header><h1>Title {i}</h1></header>'
+                f'<div class="body"><p>Own text number {i} is here and goes on for a while.</p></div></div>')
+    rows = [(i, f"http://host.example/{i}", page(i)) for i in range(20)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Title {i}\nOwn text number {i} is here and goes on for a while." for i in range(20)}
