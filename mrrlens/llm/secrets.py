@@ -1,6 +1,7 @@
 """Secrets in texts: candidates judged by a random forest.
 
-Candidates are long strings with a digit or in the format of a known key. The forest removes the false ones
+Candidates are long strings with a digit or in the format of a known key, and whatever is
+assigned to a name like password or token. The forest removes the false ones
 among them by their length, changes between character classes, the part covered by
 dictionary words, the path they come from and the words around them. It learns from
 labelled findings; ``rule_labels`` makes such labels from formats that are
@@ -24,7 +25,19 @@ from mrrlens.session import new_run_dir
 MIN_LENGTH = 12
 # A run of characters that keys and tokens are made of.
 VALUE = r"[A-Za-z0-9+/_.@~-]{12,}={0,2}"
-SECRET_WORDS = r"(?i)(passw|pwd|secret|token|api.?key|access.?key|credential|auth|private)"
+SECRET_WORDS = (r"(?i)(passw|passphrase|passcode|pwd|_pass\b|secret|token|api.?key|access.?key|credential"
+                r"|auth(?!or)|private)")
+# A name with such a word and what may stand between it and its value.
+NAME = SECRET_WORDS + r"[\w.-]*(?: (?:key|phrase))?[\"'`\])]*"
+ASSIGNED = r"[=:]>?[\"'` ]*$"
+# A value in quotes, else up to white space, a closing tag or the next assignment.
+ASSIGNED_VALUE = r"""("[^"]+"|'[^']+'|`[^`]+`|(?:(?![,;&][\w.-]+=|</)\S)+)"""
+# Values that stand for a secret kept elsewhere or for none.
+PLACEHOLDER = (r"(?i)^(true|false|null|none|nil|undefined|\*+|x+|\.+|<.*|[$%{].*|(os|process|env|self|this)\..*"
+               r"|\w+\(.*|your\W.*|\[.*)$")
+# Words that a quoted value may have.
+QUOTED_WORDS = 200
+SPACE = r"[ \t\n\r]+$"
 HARMLESS_WORDS = r"(?i)(example|sample|dummy|phone|card|commit|sha\d*|md5|uuid|isbn|order|invoice)"
 # Key formats of well-known services: a fixed prefix and a fixed alphabet.
 KEY_FORMATS = (r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z0-9-]{10,}"
@@ -32,7 +45,7 @@ KEY_FORMATS = (r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[A-Za-z
 HINT = "[0-9]|AKIA|gh[pousr]_|xox|AIza|sk_live_"
 CONTACT = r"^([^@]+@[^@]+\.[A-Za-z]{2,}|https?:.*|www\..*|[0-9.+-]+)$"
 FEATURES = ("length", "digits", "capitals", "changes", "distinct", "dictionary", "test_path",
-            "secret_near", "harmless_near", "assigned")
+            "secret_near", "harmless_near", "assigned", "apart")
 REDACTED = "[secret removed]"
 # Documents with secrets that a task may hold in memory; more are joined by shuffling.
 BROADCAST_DOCUMENTS = 100_000
@@ -49,22 +62,44 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     ``place`` is the number of the word in its text and ``before`` and ``after`` are
     what stands around the string. A word may hold several, as in text without
-    spaces. NULL texts have none.
+    spaces. An assigned value in quotes may have several words. NULL texts have none.
     """
     path = F.col(path_col).cast("string") if path_col else F.lit(None).cast("string")
-    words = F.split(F.col(text_col), r"[ \t\n\r]+")
+    # Each word keeps the white space after it.
+    words = F.split(F.col(text_col), r"(?<=[ \t\n\r])(?=[^ \t\n\r])")
+    bare = lambda text: F.regexp_replace(text, SPACE, "")
+    place = F.col("place")
+    earlier = F.slice("w", F.greatest(place - 1, F.lit(1)), F.least("place", F.lit(2)))
+    sign = F.col("word").rlike("[=:]") | F.get("w", F.greatest(place - 1, F.lit(0))).rlike("[=:]>?[ \t\n\r]*$")
+    long = (F.length("word") >= MIN_LENGTH) & F.col("word").rlike(HINT)
+    # A value starts in this word: after a name in it, or after one in the two words before.
+    head = F.array_join("earlier", "")
+    opened = F.when(head.rlike(NAME + r"\s*[=:]>?\s*$"), F.regexp_extract("rest", "^" + ASSIGNED_VALUE, 1)).when(
+        head.rlike(NAME + r"\s*$"), F.regexp_extract("rest", "^[=:]>?" + ASSIGNED_VALUE, 1))
+    within = F.concat(
+        F.regexp_extract_all("word", F.lit(NAME + "[=:]>?" + ASSIGNED_VALUE), F.lit(2)),
+        F.array(F.regexp_extract("rest", r"^\S*" + NAME + "[=:]>?" + ASSIGNED_VALUE, 2)))
+    # Quotes around a value and punctuation after it are no part of it; a quote that never closes is dropped.
+    plain = lambda v: F.regexp_replace(F.regexp_replace(v, r"""^(["'`])(.*)\1$""", "$2"), r"""^["'`]+|["'`,;)}\]>.]+$""", "")
+    assigned = F.filter(F.transform(F.concat(F.array(F.coalesce(opened, F.lit(""))), within), plain), lambda v: v != "")
+    strings = F.filter(F.regexp_extract_all("word", F.lit(VALUE), F.lit(0)),
+                       lambda v: v.rlike("[0-9]") | v.rlike(KEY_FORMATS))
     found = (docs.select(F.col(id_col).alias("doc"), path.alias("path"), words.alias("w"))
              .select("doc", "path", "w", F.posexplode("w").alias("place", "word"))
-             .filter((F.length("word") >= MIN_LENGTH) & F.col("word").rlike(HINT))
-             .withColumn("value", F.explode(F.array_distinct(
-                 F.regexp_extract_all("word", F.lit(VALUE), F.lit(0)))))
-             .filter(F.col("value").rlike("[0-9]") | F.col("value").rlike(KEY_FORMATS)))
-    earlier = F.slice("w", F.greatest(F.col("place") - 1, F.lit(1)), F.least("place", F.lit(2)))
+             .filter(long | sign)
+             .withColumns({"word": bare("word"), "earlier": earlier, "long": long,
+                           "rest": F.array_join(F.slice("w", place + 1, F.when(
+                               F.col("word").rlike("[\"'`]"), QUOTED_WORDS).otherwise(1)), "")})
+             .withColumn("named", F.concat(F.array_join("earlier", ""), "word").rlike(SECRET_WORDS) & sign)
+             .filter("long or named")
+             .withColumn("value", F.explode(F.array_distinct(F.concat(
+                 F.when(F.col("long"), strings).otherwise(F.array().cast("array<string>")),
+                 F.when(F.col("named"), assigned).otherwise(F.array().cast("array<string>")))))))
     return found.select(
         "doc", "place", "value",
-        F.concat_ws(" ", earlier, F.substring(
-            "word", F.lit(1), F.position("value", "word") - 1)).alias("before"),
-        F.coalesce(F.get("w", F.col("place") + 1), F.lit("")).alias("after"),
+        F.concat_ws(" ", F.transform("earlier", bare), F.substring(
+            "rest", F.lit(1), F.position("value", "rest") - 1)).alias("before"),
+        F.coalesce(bare(F.get("w", place + 1)), F.lit("")).alias("after"),
         F.coalesce("path", F.lit("")).alias("path"))
 
 
@@ -87,16 +122,23 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "test_path": flag(F.col("path").rlike(r"(?i)(test|example|sample|fixture|docs?/)")),
         "secret_near": flag(F.col("before").rlike(SECRET_WORDS)),
         "harmless_near": flag(near.rlike(HARMLESS_WORDS)),
-        "assigned": flag(F.col("before").rlike("[=:][\"' ]*$")),
+        "assigned": flag(F.col("before").rlike(ASSIGNED)),
+        "apart": flag(F.col("before").rlike("[=:]>? +$")),
     })
 
 
 def rule_labels(found: DataFrame) -> DataFrame:
-    """Candidates whose ``label`` is certain: known key formats and assigned secrets, or harmless forms."""
-    assigned = F.col("before").rlike(SECRET_WORDS) & F.col("before").rlike("[=:][\"' ]*$")
-    harmless = F.col("value").rlike(CONTACT)
-    return found.withColumn("label", F.when(harmless, 0.0).when(
-        F.col("value").rlike(KEY_FORMATS) | assigned, 1.0)).filter(F.col("label").isNotNull())
+    """Candidates whose ``label`` is certain: known key formats and assigned secrets, or harmless forms.
+
+    A common word after a colon and a space is harmless, as in a sentence; other words there are not certain.
+    """
+    value = F.col("value")
+    assigned = F.col("before").rlike(SECRET_WORDS) & F.col("before").rlike(ASSIGNED)
+    in_sentence = (F.col("apart") == 1) & ~value.rlike("[0-9]")
+    harmless = value.rlike(CONTACT) | value.rlike(PLACEHOLDER) | (
+        in_sentence & ((F.col("dictionary") == 1) | (F.length(value) < 4)))
+    return found.withColumn("label", F.when(value.rlike(KEY_FORMATS), 1.0).when(harmless, 0.0).when(
+        assigned & ~in_sentence, 1.0)).filter(F.col("label").isNotNull())
 
 
 def common_words(docs: DataFrame, text_col: str = "text", size: int = 3000) -> list[str]:
@@ -158,7 +200,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def redact(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
-    """Replace the secrets among the findings in the texts; all other rows and columns stay."""
+    """Replace the secrets among the findings in the texts; all other rows and columns stay.
+
+    Short secrets and those without a digit may be common words, so they are replaced where they are assigned only.
+    """
     secrets = (findings.filter("is_secret").groupBy("doc")
                .agg(F.collect_set("value").alias("_secrets"))
                .withColumn("_secrets", F.reverse(F.array_sort(
@@ -168,6 +213,10 @@ def redact(docs: DataFrame, findings: DataFrame, id_col: str = "doc_id",
         secrets = F.broadcast(secrets)
     # Longer secrets go first, as one may be part of another.
     cleaned = F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(
-        F.aggregate("_secrets", F.col(text_col), lambda t, s: F.replace(t, s, F.lit(REDACTED))))
+        F.aggregate("_secrets", F.col(text_col), lambda t, s: F.when(
+            s.rlike(KEY_FORMATS) | (s.rlike("[0-9]") & (F.length(s) >= 8)), F.replace(t, s, F.lit(REDACTED)),
+        ).otherwise(F.regexp_replace(t, F.concat(
+            F.lit(f"({NAME}\\s*[=:]>?\\s*[\"'`]*)\\Q"), F.replace(s, F.lit("\\E"), F.lit("\\E\\\\E\\Q")),
+            F.lit("\\E(?![A-Za-z0-9])")), F.lit("$1" + REDACTED)))))
     return (docs.join(secrets, docs[id_col] == F.col("_doc"), "left")
             .withColumn(text_col, cleaned).drop("_doc", "_secrets").select(*docs.columns))

@@ -41,6 +41,24 @@ def test_every_secret_of_a_text_without_spaces_is_found(spark):
     assert cleaned == packed.replace(KEYS[0], REDACTED).replace(KEYS[1], REDACTED)
 
 
+def test_assigned_secrets_of_any_form_are_removed(spark):
+    """All passwords here are made up for the test."""
+    texts = {
+        70: ("login password=Sommer2024 now", "login password=# now"),
+        71: ('{"password": "Tr0ub4dor&3!x9"}', '{"password": "#"}'),
+        72: ('passphrase = "correct horse  battery staple" and a horse', 'passphrase = "#" and a horse'),
+        73: ("db_password=wintergarden, winter", "db_password=#, winter"),
+        74: ('{"token":"ab!c","pwd":"summer rain"}', '{"token":"#","pwd":"#"}'),
+        75: ("Here is the secret: some words and more words", None),
+        76: ("The author: someone", None),
+    }
+    docs = spark.createDataFrame([*corpus(), *((i, t, "src", None) for i, (t, _) in texts.items())], DOCS)
+    found = find_secrets(docs)
+    cleaned = {r.doc_id: r.text for r in redact(docs, found).filter("doc_id between 70 and 79").collect()}
+    assert cleaned == {i: (want or text).replace("#", REDACTED) for i, (text, want) in texts.items()}
+    assert found.count() == found.select("doc", "place", "value").distinct().count()
+
+
 def test_labelled_findings_teach_the_forest(spark):
     """Strings of one form are secret or not as the labels say."""
     labelled = spark.createDataFrame(
