@@ -2,7 +2,9 @@
 
 Every run of ``GRAM`` words is hashed, and of each window of consecutive hashes
 the smallest is kept with its place, the rightmost of equal ones. Two texts that
-share a run of at least ``WINDOW + GRAM - 1`` words share a kept hash.
+share a run of at least ``WINDOW + GRAM - 1`` words share a kept hash. A run of more than
+``LONGEST_WORD`` characters without a space, as in Chinese or packed code, has a word of
+``PIECE`` characters at each of its places, so shared passages are found wherever they start.
 
 All steps are array functions. A hash and its place are packed into one number,
 hash first and places counted backwards, so that the smallest number of a
@@ -20,8 +22,8 @@ WINDOW = 8
 PLACE_BITS = 30
 LAST_PLACE = (1 << PLACE_BITS) - 1
 PADDING = (1 << 63) - 1
-# A longer word counts as several, so that text without spaces has words too.
-WORD = r"\S{1,24}"
+LONGEST_WORD = 24
+PIECE = 8
 
 
 def neighbours(values: Column, apart: int, combine) -> Column:
@@ -46,8 +48,12 @@ def kept_hashes(text: Column) -> Column:
     A text of fewer words than a run or window has one hash; a NULL text and one
     without words have none.
     """
-    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    text = F.coalesce(text, F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0))
+    pieces = lambda w: F.regexp_extract_all(w, F.lit(rf"(?=(\S{{{PIECE}}}))\S"), F.lit(1))
+    hashes = F.when(text.rlike(rf"\S{{{LONGEST_WORD + 1}}}"), F.flatten(F.transform(words, lambda w: F.when(
+        F.length(w) > LONGEST_WORD, F.transform(pieces(w), lambda x: F.xxhash64(x))
+    ).otherwise(F.array(F.xxhash64(w)))))).otherwise(F.transform(words, lambda w: F.xxhash64(w)))
     out = F.when(F.size(hashes) > 0, step(hashes, lambda h: step(padded(h, GRAM, 0), winnow)))
     return F.coalesce(out, F.array().cast("array<long>"))
 

@@ -39,3 +39,11 @@ def test_odd_texts(spark):
     assert [len(r.hashes) for r in rows[:6]] == [0, 0, 0, 1, 1, 1]
     assert rows[3][1:] == rows[4][1:] and rows[3].hashes != rows[5].hashes
     assert rows[6].hashes
+
+
+def test_text_without_spaces_is_alike_wherever_it_starts(spark):
+    rng = random.Random(3)
+    text = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(2000))
+    a, b, part, other = fingerprints(spark, [text, "x" + text, "前" * 30 + text[701:701 + 18], text[::-1]])
+    assert len(set(a.hashes) & set(b.hashes)) > 0.98 * len(a.hashes)
+    assert set(a.hashes) & set(part.hashes) and not set(a.hashes) & set(other.hashes)
