@@ -1,8 +1,8 @@
 """URL filters from path templates per host.
 
-The segments of a host's paths form a tree. Segments that few of the pages at
-their depth share are variable and become wildcards, which leaves a handful of
-templates per host. Branches of one shape whose labelled pages are alike are
+The segments of a host's paths form a tree. Where nearly every page has a segment
+of its own, segments are variable and become wildcards, which leaves a handful of
+templates per host, however many pages it has. Branches of one shape whose labelled pages are alike are
 merged, and a template is rejected when its smoothed share of bad labels is high.
 """
 
@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from mrrlens.llm.decontamination import CAPITALS
 
 ALLOW, BLOCK = "allow", "block"
+# Share of pages that a segment needs among variable ones.
+COMMON_SHARE = 0.2
+# What a page without a label counts as evidence for allowing, beside 1 for a labelled one.
+UNLABELLED_WEIGHT = 0.5
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
 
@@ -42,20 +46,24 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return chosen
 
 
-def with_templates(pages: DataFrame, min_share: float, min_pages: int) -> DataFrame:
+def with_templates(pages: DataFrame, min_share: float, max_variety: float) -> DataFrame:
     """Add ``template``, the path with variable segments as ``*``.
 
     A segment stays if at least ``min_share`` of the host's pages that deep have
-    it there, and at least ``min_pages`` do. So the kept segments of a host are
-    bounded by its paths' depth.
+    it there. Where there are more than ``max_variety`` distinct segments a page, it
+    must also repeat and have ``COMMON_SHARE`` of them. So the kept segments of a
+    host are bounded by its paths' depth.
     """
     segments = F.filter(F.split("path", "/"), lambda x: x != "")
     pages = pages.withColumn("_segments", segments)
     counts = (pages.select("host", F.posexplode("_segments").alias("depth", "segment"))
               .groupBy("host", "depth", "segment").count())
-    totals = counts.groupBy("host", "depth").agg(F.sum("count").alias("total"))
-    kept = (counts.filter(F.col("count") >= min_pages).join(totals, ["host", "depth"])
-            .filter(F.col("count") >= min_share * F.col("total"))
+    totals = counts.groupBy("host", "depth").agg(
+        F.sum("count").alias("total"), F.count("*").alias("distinct"))
+    stable = F.col("distinct") <= max_variety * F.col("total")
+    common = (F.col("count") > 1) & (F.col("count") >= COMMON_SHARE * F.col("total"))
+    kept = (counts.join(totals, ["host", "depth"])
+            .filter((F.col("count") >= min_share * F.col("total")) & (stable | common))
             .groupBy("host").agg(F.collect_set(F.struct("depth", "segment")).alias("_kept")))
     known = F.transform("_segments", lambda s, i: F.when(
         F.array_contains("_kept", F.struct(i.alias("depth"), s.alias("segment"))), s).otherwise("*"))
@@ -69,22 +77,24 @@ def rejected_templates(labelled: DataFrame, min_purity: float, prior_weight: flo
 
     Branches of a host with the same shape (which segments are fixed) and the
     same tenth of smoothed purity are merged, so that thin branches share evidence.
+    Pages without a label are weak evidence for allowing.
     """
     bad = F.sum(F.when(F.col("label") == BLOCK, 1).otherwise(0))
-    purity = (F.col("bad") + prior_weight / 2) / (F.col("labelled") + prior_weight)
+    evidence = F.sum(F.when(F.col("label").isNull(), UNLABELLED_WEIGHT).otherwise(1.0))
+    purity = (F.col("bad") + prior_weight / 2) / (F.col("evidence") + prior_weight)
     branches = (labelled.groupBy("host", "template")
-                .agg(bad.alias("bad"), F.count("label").alias("labelled"))
+                .agg(bad.alias("bad"), evidence.alias("evidence"))
                 .withColumn("shape", F.regexp_replace("template", r"[^/*]+", "+"))
                 .withColumn("band", F.floor(purity * 10)))
     merged = (branches.groupBy("host", "shape", "band")
-              .agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"))
+              .agg(F.sum("bad").alias("bad"), F.sum("evidence").alias("evidence"))
               .filter(purity >= min_purity).select("host", "shape", "band"))
     return (branches.join(merged, ["host", "shape", "band"], "left_semi")
             .select("host", "template"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
-               url_col: str = "url", min_share: float = 0.02, min_pages: int = 5,
+               url_col: str = "url", min_share: float = 0.02, max_variety: float = 0.5,
                min_purity: float = 0.8, prior_weight: float = 2.0) -> DataFrame:
     """Allow or block every page by its URL.
 
@@ -98,7 +108,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
              .select(id_col, host_of(F.col("_url")).alias("host"), path_of(F.col("_url")).alias("path"))
              .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
              .withColumn("label", labels[F.col("rule")]))
-    judged = with_templates(parts, min_share, min_pages)
+    judged = with_templates(parts, min_share, max_variety)
     rejected = rejected_templates(judged, min_purity, prior_weight).withColumn("_reject", F.lit(True))
     own = F.when(F.col("_reject"), BLOCK).otherwise(ALLOW)
     return (judged.join(rejected, ["host", "template"], "left")

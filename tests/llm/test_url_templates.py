@@ -34,5 +34,15 @@ def test_templates_take_their_labels(spark):
     assert {v for _, _, r, t, v in got if r is None} == {"allow"}
 
 
+def test_small_hosts_are_judged_like_large_ones(spark):
+    """Blocked languages do not take others along because these have few pages."""
+    for n in (1, 20):
+        urls = [f"http://x.net/{lang}/{lang}{i}" for lang, k in (("es", 4 * n), ("de", 2 * n)) for i in range(k)]
+        got = judged(spark, urls)
+        assert {v for h, p, *_, v in got if p.startswith("/de/")} == {"allow"}
+        assert {v for h, p, *_, v in got if not p.startswith("/de/")} == {"block"}
+        assert {t for *_, t, _ in got} == {"/es/*", "/de/*"}
+
+
 def test_no_rows(spark):
     assert judged(spark, []) == []
