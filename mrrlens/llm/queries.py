@@ -10,6 +10,7 @@ from mrrlens.llm import (
     decontamination,
     html_text,
     language_id,
+    phrases,
     secrets,
     sharding,
     simhash,
@@ -98,3 +99,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = secrets.find_secrets(read(spark, data_dir, "documents"))
     return found.select(F.col("doc").alias("doc_id"), "place", F.length("value").alias("n_chars"),
                         F.sha2("value", 256).alias("value_sha256"), "probability", "is_secret")
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words occur together most often for their frequency."""
+    return phrases.collocations(read(spark, data_dir, "documents"))
