@@ -80,7 +80,8 @@ def words_of(batch: pa.RecordBatch, lanes: int = 1) -> Iterator[Words]:
         ends_piece = data == 10
         starts, ends = word_bounds((data != 32) & ~ends_piece)
         text = np.array(numbers, np.int64)[np.searchsorted(places, starts, side="right") - 1]
-        yield Words(block, starts, ends, np.cumsum(ends_piece, dtype=np.int32)[starts], text, seeds[text],
+        piece = np.searchsorted(np.flatnonzero(ends_piece), starts)
+        yield Words(block, starts, ends, piece, text, seeds[text],
                     [word_hashes(data, starts, ends, v) for v in VALUES[:lanes]])
 
 

@@ -15,7 +15,7 @@ import xxhash
 BASE = 0x9E3779B97F4A7C15
 # The inverse of BASE modulo 2**64: it moves a word's running sum to the word's own start.
 INVERSE = pow(BASE, -1, 1 << 64)
-STEP = 1 << 20
+STEP = 1 << 17
 
 
 def byte_values(lane: int) -> np.ndarray:
@@ -60,7 +60,7 @@ def word_hashes(block: np.ndarray, starts: np.ndarray, ends: np.ndarray,
 
 
 def blocks_of(texts: Iterable[bytes], separator: bytes,
-              most_bytes: int = 8_000_000) -> Iterator[tuple[list[int], np.ndarray, bytes]]:
+              most_bytes: int = 2_000_000) -> Iterator[tuple[list[int], np.ndarray, bytes]]:
     """Texts joined by ``separator`` into blocks of about ``most_bytes``.
 
     Gives the texts' numbers, the place in the block at which each begins, and the block. A longer
