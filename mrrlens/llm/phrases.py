@@ -165,13 +165,14 @@ def exact_counts(docs: DataFrame, candidates: np.ndarray) -> DataFrame:
             .groupBy("lang", "phrase", "n_words").agg(F.sum("f").alias("f")))
 
 
-def frequent_phrases(docs: DataFrame, min_count: int = 30, shards: int = 8, bitmap_bits: int = 27,
+def frequent_phrases(docs: DataFrame, min_count: int = 30, shards: int = 3, bitmap_bits: int = 27,
                      text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Exact counts of all phrases of up to four words that occur ``min_count`` times in a language.
 
     Returns ``(lang, phrase, n_words, f)``; the empty phrase counts a language's words. NULL texts are
     empty, and a NULL language is ``und``. ``bitmap_bits`` sizes the bitmap of candidates (2**27: 16 MB):
-    a larger one spares larger corpora needless counting and never changes the result.
+    a larger one spares larger corpora needless counting and never changes the result. Neither does
+    ``shards``; as every shard is mined by many tasks, a few are enough, and the fewer, the higher their support.
     """
     texts = docs.select(F.col(text_col).alias("text"),
                         F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
