@@ -10,6 +10,7 @@ from mrrlens.llm import (
     decontamination,
     html_text,
     language_id,
+    line_quality,
     phrases,
     secrets,
     sharding,
@@ -104,3 +105,17 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words occur together most often for their frequency."""
     return phrases.collocations(read(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labelled documents that are not held out.
+
+    A third of the documents, by a checksum of their id, is held out of the training to
+    measure accuracy on.
+    """
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    docs = read(spark, data_dir, "documents")
+    labels = read(spark, data_dir, "labels").select("doc_id", "quality")
+    chain = line_quality.train_chain(docs.select("doc_id", "text").filter(~held_out).join(labels, "doc_id"))
+    return line_quality.score_documents(docs, chain).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -64,7 +64,8 @@ def blocks_of(texts: Iterable[bytes], separator: bytes,
     """Texts joined by ``separator`` into blocks of about ``most_bytes``.
 
     Gives the texts' numbers, the place in the block at which each begins, and the block. A longer
-    text is cut at separators into blocks of its own; a stretch without a separator stays whole.
+    text is cut at separators into blocks of its own; a stretch without a separator stays whole. Texts
+    keep their order.
     """
     numbers: list[int] = []
     parts: list[bytes] = []
@@ -82,6 +83,9 @@ def blocks_of(texts: Iterable[bytes], separator: bytes,
                 cut = text.find(separator, start + most_bytes)
             if cut < 0:
                 break
+            if parts:
+                yield joined()
+                numbers, parts, size = [], [], 0
             yield [number], np.zeros(1, np.int64), text[start:cut]
             start = cut + len(separator)
         if size and size + len(text) - start > most_bytes:
