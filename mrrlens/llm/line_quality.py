@@ -142,12 +142,12 @@ def line_scores(texts: Sequence[str | None], chain: Chain) -> tuple[np.ndarray,
     return marginals(inputs @ chain.weights, chain.follows, counts)[0], sizes, counts
 
 
-def train_chain(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id",
-                most_docs: int = 10_000, most_lines: int = 200) -> Chain | None:
-    """Fit the model to labelled documents; without documents of both labels there is none.
+def train_chain(docs: DataFrame, labels: DataFrame, text_col: str = "text", label_col: str = "quality",
+                id_col: str = "doc_id", most_docs: int = 10_000, most_lines: int = 200) -> Chain | None:
+    """Fit the model to documents with a label of 0 or 1; without both labels there is none.
 
-    At most ``most_docs`` documents are used, those whose ids have the lowest hashes, and of each at most
-    ``most_lines`` lines in a row from a place that varies with its size.
+    At most ``most_docs`` labels are used, those whose ids have the lowest hashes, and of each document at
+    most ``most_lines`` lines in a row from a place that varies with its size.
     """
     def measure(batches):
         for batch in batches:
@@ -159,9 +159,12 @@ def train_chain(labelled: DataFrame, text_col: str = "text", label_col: str = "q
                 start += n
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, pa.binary())], ["label", "lines"])
 
-    sample = (labelled.filter(F.col(label_col).isin(0, 1))
-              .orderBy(F.xxhash64(id_col), id_col).limit(most_docs)
-              .select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")))
+    chosen = (labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+              .select(id_col, F.col(label_col).cast("int").alias("label"))
+              .orderBy(F.xxhash64(id_col), id_col).limit(most_docs))
+    # The labels used are few by their limit, so the texts stay where they are.
+    sample = (docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
+              .select("text", "label"))
     found = map_batches(sample, measure, "label int, lines binary").toArrow()
     labels = found["label"].to_numpy()
     if len(set(labels.tolist())) < 2:

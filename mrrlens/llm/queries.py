@@ -115,7 +115,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
     docs = read(spark, data_dir, "documents")
-    labels = read(spark, data_dir, "labels").select("doc_id", "quality")
-    chain = line_quality.train_chain(docs.select("doc_id", "text").filter(~held_out).join(labels, "doc_id"))
+    chain = line_quality.train_chain(docs, read(spark, data_dir, "labels").filter(~held_out))
     return line_quality.score_documents(docs, chain).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

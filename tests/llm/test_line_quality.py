@@ -57,9 +57,9 @@ def test_a_bad_part_is_found_by_its_lines():
 def test_held_out_quality(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
-    labelled = docs.join(labels.select("doc_id", "quality"), "doc_id").withColumn("held_out", F.col("doc_id") % 3 == 1)
-    chain = train_chain(labelled.filter("not held_out"))
-    scores = score_documents(labelled.filter("held_out"), chain).join(labels, "doc_id").collect()
+    held_out = F.col("doc_id") % 3 == 1
+    chain = train_chain(docs, labels.filter(~held_out))
+    scores = score_documents(docs.filter(held_out), chain).join(labels, "doc_id").collect()
     bad = [r.score for r in scores if r.quality == 0]
     good = [r.score for r in scores if r.quality == 1]
     area = np.mean([[(g > b) + (g == b) / 2 for b in bad] for g in good])
@@ -70,9 +70,10 @@ def test_held_out_quality(spark, data_root):
 def test_odd_rows(spark):
     rows = [(1, None, 1, 5), (2, "", None, 5), (3, "a\n" * 3000, 0, 5), (3, "a\n" * 3000, 0, 5), (None, "ok", 1, 5)]
     docs = spark.createDataFrame(rows, DOCS)
-    for chain in (train_chain(docs), train_chain(docs.filter("quality = 1"))):
+    labels = docs.dropDuplicates(["doc_id"]).select("doc_id", "quality")
+    for chain in (train_chain(docs, labels), train_chain(docs, labels.filter("quality = 1"))):
         got = sorted(map(tuple, score_documents(docs, chain).select("doc_id", "score").collect()), key=repr)
         assert len(got) == 5 and all(0 <= s <= 1 for _, s in got)
         assert got[0][1] == got[1][1] if chain is None else got[2] == got[3]
     none = spark.createDataFrame([], DOCS)
-    assert train_chain(none) is None and score_documents(none, None).collect() == []
+    assert train_chain(none, none) is None and score_documents(none, None).collect() == []
