@@ -13,14 +13,17 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from mrrlens import schemas
-from mrrlens.operators import (channels, checks, cohorts, corrections, delivered_text, dimensions,
-                               histories, models, movements, rankings, reconciliation, reports,
-                               restatements, simulation, summaries)
+from mrrlens.operators import (arrivals, channels, checks, cohorts, corrections, delivered_text, dimensions,
+                               histories, models, movements, plan_flows, rankings, reconciliation,
+                               reports, restatements, simulation, summaries)
 from mrrlens.operators.fact import distinct_snapshot, fact_customer_month as build_fact
 from mrrlens.plans import refresh
 from mrrlens.plans.fact_store import FactStore
+from mrrlens.plans.history_store import HistoryStore
+from mrrlens.plans.retention_store import RetentionStore
 from mrrlens.plans.snapshot_store import SnapshotStore
 from mrrlens.session import new_run_dir
+from mrrlens.sources.storage import TableVersions
 from mrrlens.sources.tables import read_source, table_path
 from mrrlens.streaming import corrections as corrections_stream
 
@@ -448,6 +451,12 @@ def bridge_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.bridge_gap_causes(_fact(spark, data_dir))
 
 
+def corrections_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each correction beside the plan and MRR its customer had when it arrived."""
+    return arrivals.corrections_at_arrival(_read(spark, data_dir, "customer_month_changes"),
+                                           _read(spark, data_dir, "customer_month"))
+
+
 def changes_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late corrections arrive, per corrected month."""
     return corrections.changes_lateness(_read(spark, data_dir, "customer_month_changes"))
@@ -486,6 +495,16 @@ def mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.mart_build(spark, root)
 
 
+def mart_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema, then rebuild it with the corrections applied; rows before and after."""
+    root = _warehouse(spark, "mart_rebuild")
+    refresh.raw_load(spark, data_dir, root)
+    refresh.staging_refresh(spark, root)
+    versions = TableVersions(spark, root)
+    refresh.mart_build(spark, root, versions=versions)
+    return refresh.mart_rebuild(spark, root, _read(spark, data_dir, "customer_month_changes"), versions)
+
+
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw load, validation, staging, mart and reports in order; returns the bridge."""
     return refresh.monthly_refresh(spark, data_dir, _warehouse(spark, "monthly_refresh"))
@@ -528,6 +547,21 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.fact()
 
 
+def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every customer-month with the time in which it was known."""
+    store = HistoryStore(spark, f"{_warehouse(spark, 'snapshot_history')}/history")
+    store.initialise(_read(spark, data_dir, "customer_month"))
+    store.apply(_read(spark, data_dir, "customer_month_changes"))
+    return store.history()
+
+
+def retention_between_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers paying in one month who also pay in a later one, per channel, from stored sketches."""
+    store = RetentionStore(spark, f"{_warehouse(spark, 'retention_between_months')}/sketches")
+    store.add_months(_read(spark, data_dir, "customer_month"), _read(spark, data_dir, "customers"))
+    return store.between_months()
+
+
 # Streams over the corrections feed
 
 def _feed(spark, data_dir):
@@ -627,3 +661,13 @@ def plan_change_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly MRR bridge per plan, with MRR transferred between plans on plan switches."""
     return movements.plan_bridge(_history(spark, data_dir))
+
+
+def movement_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each sequence of three revenue movements is followed by churn within three months."""
+    return movements.movement_patterns(_fact(spark, data_dir))
+
+
+def plan_flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected customers on each plan, or gone, in each of the next six months."""
+    return plan_flows.plan_flow_forecast(_read(spark, data_dir, "customer_month"))

@@ -97,3 +97,22 @@ def plan_bridge(history: DataFrame) -> DataFrame:
             .withColumn("bridge_diff", F.col("ending_mrr") - calculated)
             .select("month_start", "plan_id", F.col("active_customers").cast("bigint"),
                     "beginning_mrr", *PLAN_BRIDGE_FLOWS, "ending_mrr", "bridge_diff"))
+
+
+def movement_patterns(fact: DataFrame, length: int = 3, months: int = 3) -> DataFrame:
+    """How often each sequence of ``length`` movements of a paying customer is followed by churn within ``months``.
+
+    A sequence is a customer's paying row and the rows before it, holes not filled. It counts if its outcome is
+    known, that is if ``months`` months follow it in the data. Churn needs a zero row: who vanishes has not churned.
+    """
+    month = (F.year("month_start") * 12 + F.month("month_start")).alias("month")
+    rows = fact.select("customer_id", month, "mrr", F.col("mrr_movement_type").alias("label"))
+    history = Window.partitionBy("customer_id").orderBy("month")
+    labels = F.array(*(F.lag("label", k).over(history) for k in reversed(range(length))))
+    churns = F.count_if(F.col("label") == CHURN).over(history.rangeBetween(1, months))
+    latest = rows.agg((F.max("month") - months).alias("last_known"))
+    return (rows.withColumns({"labels": labels, "churns": churns}).crossJoin(F.broadcast(latest))
+            .filter((F.col("mrr") > 0) & F.col("labels")[0].isNotNull() & (F.col("month") <= F.col("last_known")))
+            .groupBy(F.array_join("labels", " > ").alias("pattern"))
+            .agg(F.count("*").alias("occurrences"), F.count_if(F.col("churns") > 0).alias("churned"))
+            .withColumn("churn_share", F.col("churned") / F.col("occurrences")))

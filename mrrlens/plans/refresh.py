@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from mrrlens import schemas
 from mrrlens.operators import checks, dimensions, reports
+from mrrlens.operators.corrections import SNAPSHOT_COLUMNS, merge_changes
 from mrrlens.operators.fact import fact_customer_month
 from mrrlens.sources.catalog import create_layers, declare_raw_tables
 from mrrlens.sources.csv_files import read_csv, read_raw, write_csv
-from mrrlens.sources.storage import cut_lineage, publish_tables
+from mrrlens.sources.storage import TableVersions, cut_lineage, publish_tables
 from mrrlens.sources.tables import read_source
 
 REPORT_TABLES = {"mrr_bridge": "mart.mrr_bridge",
                  "monthly_retention": "mart.monthly_retention",
                  "growth_efficiency": "mart.growth_efficiency"}
 MART_TABLES = ("dim_date", "dim_plan", "dim_customer", "fact_customer_month")
+# One month of the fact can be read without the others.
+MART_PARTITIONS = {"mart.fact_customer_month": "month_start"}
 
 
 class ValidationFailed(RuntimeError):
@@ -118,32 +121,55 @@ def report_frames(fact: DataFrame, acquisition_cost: DataFrame) -> dict[str, Dat
 
 
 def publish_report_frames(spark: SparkSession, fact: DataFrame, acquisition_cost: DataFrame,
-                          root: str) -> None:
+                          root: str, versions: TableVersions | None = None) -> None:
     """Publish the three monthly reports built from ``fact``.
 
     They are stored tables (readable outside this session) and also session
     views under their short names.
     """
     create_layers(spark, root, ("mart",))
-    publish_tables(spark, report_frames(fact, acquisition_cost), root)
+    (versions or TableVersions(spark, root)).publish(report_frames(fact, acquisition_cost))
     for short, table in REPORT_TABLES.items():
         spark.table(table).createOrReplaceTempView(short)
 
 
-def publish_reports(spark: SparkSession, root: str) -> None:
+def publish_reports(spark: SparkSession, root: str, versions: TableVersions | None = None) -> None:
     """Rebuild the three monthly reports from the mart fact and publish them."""
     publish_report_frames(spark, spark.table("mart.fact_customer_month"),
-                          spark.table("staging.acquisition_cost"), root)
+                          spark.table("staging.acquisition_cost"), root, versions)
 
 
-def mart_build(spark: SparkSession, root: str) -> DataFrame:
-    """Build the star schema from staging, republish the reports, count mart rows."""
+def mart_build(spark: SparkSession, root: str, customer_month: DataFrame | None = None,
+               versions: TableVersions | None = None) -> DataFrame:
+    """Build the star schema from staging, republish the reports, count mart rows.
+
+    ``customer_month`` takes the place of the staged snapshot; ``versions`` keeps track of what is written.
+    """
     staged = {name: spark.table(f"staging.{name}") for name in schemas.SOURCE_TABLES}
-    publish_tables(spark, mart_frames(staged), root)
-    publish_reports(spark, root)
+    if customer_month is not None:
+        staged["customer_month"] = customer_month
+    versions = versions or TableVersions(spark, root)
+    versions.publish(mart_frames(staged), MART_PARTITIONS)
+    publish_reports(spark, root, versions)
     return _counts(spark, [f"mart.{t}" for t in MART_TABLES])
 
 
+def mart_rebuild(spark: SparkSession, root: str, changes: DataFrame, versions: TableVersions) -> DataFrame:
+    """Rebuild the published star schema with ``changes`` applied; rows per table before and after.
+
+    All mart tables and reports are written anew before any is switched, and what they replace is
+    removed last, as far as ``versions`` wrote it. A run that stops leaves a complete mart
+    published, and repeating it gives the same tables.
+    """
+    # One number per table, read before the tables are replaced.
+    before = spark.createDataFrame(_counts(spark, [f"mart.{t}" for t in MART_TABLES]).collect(),
+                                   "table_name string, rows_before bigint")
+    corrected = merge_changes(spark.table("staging.customer_month").select(*SNAPSHOT_COLUMNS), changes)
+    after = mart_build(spark, root, corrected, versions).withColumnRenamed("row_count", "rows_after")
+    versions.remove_replaced()
+    return before.join(after, "table_name")
+
+
 def monthly_refresh(spark: SparkSession, source_dir: str, root: str,
                     source_format: str = "parquet") -> DataFrame:
     """Raw load, validation, staging, mart and reports in order; returns the bridge.
