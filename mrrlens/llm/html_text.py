@@ -5,8 +5,9 @@ classes) and its text blocks. Tokens with the same occurrence vector, the number
 of times they occur on each distinct page of the host, form an equivalence class. Classes
 that are large and frequent enough are the template; the containers' paths nest
 them into each other. What remains between template tokens are slots, and the slot
-that holds the article is the main text. Blocks that belong to the template
-themselves, such as a notice on every page, are left out.
+that holds the article is the main text. Beside the article, blocks that belong to the template
+are left out; within it only what stands on every page, such as a notice, and no heading: articles
+share those.
 
 An occurrence vector is kept as a sum of its counts times a random number for
 each page, so vectors add up across tasks and no host is gathered in one place.
@@ -43,18 +44,27 @@ BESIDE = {
     "pagination", "popup", "promo", "promoted", "recommended", "related", "replies", "search",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe",
 }
+# Words for any box or its place. What a name says is in the last word before them: "related-posts" is
+# something related, "related-work" is work.
+BOXES = {
+    "area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "card", "container", "content",
+    "form", "group", "icons", "inner", "item", "items", "left", "link", "links", "list", "media", "module", "outer",
+    "panel", "posts", "right", "row", "section", "slot", "text", "top", "unit", "widget", "wrap", "wrapper",
+}
 ARTICLE = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr"}
-INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em",
+INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "button", "cite", "code", "data", "del", "dfn", "em",
           "font", "i", "ins", "kbd", "label", "mark", "q", "ruby", "rp", "rt", "s", "samp", "small",
           "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
 # Blocks of text; all other block elements are containers.
 TEXTUAL = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "pre", "blockquote", "td", "th", "tr", "dd",
            "dt", "figcaption", "caption", "summary", "address"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt", "th", "caption", "summary"}
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    rf"|<(?P<hidden>{'|'.join(HIDDEN)})\b[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"""|<svg(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*+(?<=/)>"""
+    rf"|<(?P<hidden>{'|'.join(HIDDEN)})(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>"']+|"[^"]*"|'[^']*')*+|[^>]*)>""",
     re.DOTALL | re.IGNORECASE)
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
@@ -65,13 +75,13 @@ MAIN_SHARE = 0.7
 PAGE_TOKENS = {
     "host": pa.string(), "content": pa.int64(), "page_size": pa.int64(), "token": pa.list_(pa.int64()),
     "n": pa.list_(pa.int64()), "depth": pa.list_(pa.int32()), "size": pa.list_(pa.int64())}
-# Hosts whose templates a task may hold in memory; more are joined by shuffling.
-BROADCAST_HOSTS = 20_000
+# Tokens of all hosts' templates that a task may hold in memory (8 bytes each); more are joined by shuffling.
+BROADCAST_TOKENS = 2_000_000
 
 
 @lru_cache(maxsize=100_000)
 def described(rest: str) -> tuple[str, frozenset[str]]:
-    """First class name and all lower-case parts of class names, ids and roles of a tag."""
+    """First class name of a tag and the telling word of each of its class names, ids and roles."""
     first, parts = "", set()
     for kind, *values in NAMES.findall(rest):
         names = "".join(values).split()
@@ -81,7 +91,9 @@ def described(rest: str) -> tuple[str, frozenset[str]]:
             words = re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower()
             found = re.findall("[a-z]+", words)
             if found and found[0] not in ("has", "no", "with"):
-                parts.update(found)
+                while len(found) > 1 and found[-1] in BOXES:
+                    found.pop()
+                parts.add(found[-1])
     return first, frozenset(parts)
 
 
@@ -102,13 +114,14 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A text block: its element's place in the page, characters outside links, and whether it has a
-    tag of its own, such as a paragraph."""
+    """A text block: its element's place in the page, characters outside links, whether it has a
+    tag of its own, such as a paragraph, and whether that is a heading."""
 
     text: str
     element: int
     weight: int
     textual: bool
+    heading: bool
 
 
 def parse(page: str) -> tuple[list[Block], list[Element]]:
@@ -141,7 +154,7 @@ def parse(page: str) -> tuple[list[Block], list[Element]]:
                 name, element, _ = next(x for x in reversed(stack) if x[0] not in INLINE)
                 # A marked inline element within a sentence belongs to the sentence.
                 blocks.append(Block(joined, marked if marked and not mixed else element,
-                                    max(len(joined) - linked, 0), name in TEXTUAL))
+                                    max(len(joined) - linked, 0), name in TEXTUAL, name in HEADINGS))
                 in_link = False
             text.clear()
         linked, marked, mixed = 0, 0, False
@@ -160,6 +173,8 @@ def parse(page: str) -> tuple[list[Block], list[Element]]:
             elif name == "br":
                 text.append(" ")
             continue
+        if "-" in name and next(x for x in reversed(stack) if x[0] not in INLINE)[0] in TEXTUAL:
+            continue  # a custom element, such as an icon, within a sentence
         if name == "a":
             in_link = not tag["end"] and "href" in tag["rest"].lower()
         if tag["end"]:
@@ -278,8 +293,8 @@ def text_sizes(blocks: list[Block], elements: list[Element], beside: list[bool])
 
 
 def article_blocks(blocks: list[Block], elements: list[Element], beside: list[bool],
-                   main: Sequence[int] = ()) -> list[str]:
-    """Text blocks of the slot that holds the article.
+                   main: Sequence[int] = ()) -> list[tuple[Block, bool]]:
+    """Text blocks of the slot that holds the article, and whether each lies in the slot's core.
 
     The slot's core are the outermost article elements if they hold most of the text, else the first
     container of ``main`` on the page or the deepest with most of the text. The slot reaches out to text
@@ -302,7 +317,7 @@ def article_blocks(blocks: list[Block], elements: list[Element], beside: list[bo
             core[i] = not beside[i] and (core[e.parent] or e.token == token)
     holds_core = sums(elements, core)
     marked = any(c and e.kind == "article" for c, e in zip(core, elements, strict=True))
-    return [b.text for b in blocks if core[b.element] or (
+    return [(b, core[b.element]) for b in blocks if core[b.element] or (
         b.weight and not beside[b.element] and (holds_core[b.element] or (b.textual and not marked)))]
 
 
@@ -323,7 +338,7 @@ def token_vectors(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
                 for e, n in zip(elements, size, strict=True):
                     counts[e.token] += 1
                     kinds[e.token] = (e.depth, kinds.get(e.token, (0, 0))[1] + n)
-                content = block_token("\n".join(article_blocks(blocks, elements, beside))
+                content = block_token("\n".join(b.text for b, _ in article_blocks(blocks, elements, beside))
                                       or "\n".join(b.text for b in blocks))
                 found = [(t, n, *kinds.get(t, (-1, 0))) for t, n in sorted(counts.items())]
                 rows.append((host, content, size[0], *map(list, zip(*found, strict=True))))
@@ -347,12 +362,12 @@ def token_vectors(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
 
 def host_templates(vectors: DataFrame, min_pages: int = 10, min_tokens: int = 2,
                    min_share: float = 0.1) -> DataFrame:
-    """Template of each host: ``(host, main array<long>, repeated array<long>)``.
+    """Template of each host: ``(host, main array<long>, repeated array<long>, always array<long>)``.
 
     A class is valid if it has at least ``min_tokens`` tokens that occur once a
     page, on at least ``min_pages`` pages and ``min_share`` of the host's. ``main``
     are the containers that hold most of the pages' text, deepest first; ``repeated`` are the text
-    blocks of the template.
+    blocks of the template and ``always`` those in the page root's class, which stand on every page.
     """
     host_pages = vectors.filter(F.col("token") == ROOT).select("host", F.col("pages").alias("all"))
     once = vectors.filter((F.col("most") == 1) & (F.col("pages") >= min_pages))
@@ -361,21 +376,29 @@ def host_templates(vectors: DataFrame, min_pages: int = 10, min_tokens: int = 2,
     return (once.groupBy("host", "vector", "pages")
             .agg(F.count("*").alias("tokens"), F.max("depth").alias("deepest"),
                  F.collect_list(F.when((F.col("depth") > 0) & holds, best)).alias("main"),
-                 F.collect_list(F.when(F.col("depth") < 0, F.col("token"))).alias("repeated"))
+                 F.collect_list(F.when(F.col("depth") < 0, F.col("token"))).alias("repeated"),
+                 F.bool_or(F.col("token") == ROOT).alias("on_all"))
             .filter((F.col("tokens") >= min_tokens) & (F.col("deepest") >= 0))
             .join(host_pages, "host").filter(F.col("pages") >= min_share * F.col("all"))
             .groupBy("host").agg(F.array_sort(F.flatten(F.collect_list("main"))).alias("main"),
-                                 F.flatten(F.collect_list("repeated")).alias("repeated"))
-            .select("host", F.col("main.token").alias("main"), "repeated"))
+                                 F.flatten(F.collect_list("repeated")).alias("repeated"),
+                                 F.flatten(F.collect_list(F.when(F.col("on_all"), F.col("repeated")))).alias("always"))
+            .select("host", F.col("main.token").alias("main"), "repeated", "always"))
 
 
-def article_text(page: str, main: list[int], repeated: list[int]) -> str:
+def article_text(page: str, main: list[int], repeated: list[int], always: list[int] | None = None) -> str:
     """Text of the slot that holds the article, its blocks joined by line breaks."""
     blocks, elements = parse(page)
-    template = set(repeated)
+    template, notices = set(repeated), set(always or [])
     beside = parts_beside(blocks, elements, set(main))
-    return "\n".join(text for text in article_blocks(blocks, elements, beside, main)
-                     if not (template and block_token(text) in template))
+
+    def is_template(block: Block, in_core: bool) -> bool:
+        if in_core:
+            return bool(notices) and not block.heading and block_token(block.text) in notices
+        return bool(template) and block_token(block.text) in template
+
+    return "\n".join(b.text for b, in_core in article_blocks(blocks, elements, beside, main)
+                     if not is_template(b, in_core))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -389,12 +412,13 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     folder = new_run_dir(spark, "page_templates")
     host_templates(token_vectors(pages, url_col, html_col)).write.parquet(folder)
     templates = spark.read.parquet(folder)
-    if templates.count() <= BROADCAST_HOSTS:
+    tokens = templates.agg(F.sum(F.size("main") + F.size("repeated") + F.size("always") + 4)).first()[0]
+    if (tokens or 0) <= BROADCAST_TOKENS:
         templates = F.broadcast(templates)
 
     def extract(batches):
         for batch in batches:
-            texts = [article_text(page or "", main or [], repeated or []) for page, main, repeated
+            texts = [article_text(page or "", main or [], *(x or [] for x in template)) for page, main, *template
                      in zip(*(c.to_pylist() for c in batch.columns[2:]), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(texts, pa.string()),
@@ -402,7 +426,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     joined = (pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"),
                            F.col(html_col).alias("_html"), host_of(F.col(url_col)).alias("host"))
-              .join(templates, "host", "left").select("_id", "_url", "_html", "main", "repeated"))
+              .join(templates, "host", "left").select("_id", "_url", "_html", "main", "repeated", "always"))
     kind = pages.schema[id_col].dataType.simpleString()
     return map_batches(joined, extract,
                        f"`{id_col}` {kind}, `{url_col}` string, text string, n_chars long")

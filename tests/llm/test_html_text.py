@@ -91,3 +91,39 @@ def test_headers_of_articles_on_a_host_stay(spark):
     rows = [(i, f"http://host.example/{i}", page(i)) for i in range(20)]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
     assert got == {i: f"Title {i}\nOwn text number {i} is here and goes on for a while." for i in range(20)}
+
+
+def test_nothing_is_lost_after_icons():
+    """Closed icons and tags that only begin like a hidden one do not swallow what follows."""
+    for icon in ('<svg class="i" width="1"/>', "<svg/>", "<svg-icon></svg-icon>", "<title-bar></title-bar>",
+                 '<svg viewBox="0 0 1 1"><title>Icon</title><path d="M0"/></svg>', "<svg title='a/>b'></svg>"):
+        assert alone(f"<article><p>Before {icon}it.</p><p>After.</p></article>") == "Before it.\nAfter."
+    assert alone("<article><p>Before.</p><script/>var x;</script><p>After.</p></article>") == "Before.\nAfter."
+
+
+def test_telling_names_are_read_as_a_whole():
+    text = ("Long text of the article goes here. " * 5).strip()
+    for name in ("related-work", "social-history", "search-methods", "share-prices"):
+        assert alone(f'<article><p>{text}</p><div class="{name}"><p>Own part.</p></div></article>') == \
+            f"{text}\nOwn part."
+    for name in ("related", "related-posts", "social-media-links", "commentList", "site-comments", "ad-slot", "ad-300"):
+        assert alone(f'<article><p>{text}</p><div class="{name}"><p>Other.</p></div></article>') == text
+
+
+def test_buttons_in_a_sentence_stay():
+    assert alone("<article><p>Click <button>Save</button> to store.</p><p><button>Share</button></p>"
+                 "<button>Print</button><p>End.</p></article>") == "Click Save to store.\nEnd."
+
+
+def test_headings_that_articles_share_stay(spark):
+    """Only what stands on every page is a notice; without the template that notice would stay."""
+    def page(i):
+        part = f"<h2>Summary</h2><p>In short {i}.</p><p><b>Sources</b></p><p>Book {i}.</p>" if i % 2 else ""
+        return (f'<div class="top">Site name</div><div class="x"><h2>Text</h2><p>Own text number {i} is here and goes '
+                f'on for a while.</p>{part}<p>Read on every page.</p></div>')
+    rows = [(i, f"http://host.example/{i}", page(i)) for i in range(30)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    own = "Text\nOwn text number {0} is here and goes on for a while."
+    assert got == {i: (own + "\nSummary\nIn short {0}.\nSources\nBook {0}." if i % 2 else own).format(i)
+                   for i in range(30)}
+    assert "Read on every page." in alone(page(1))
