@@ -26,6 +26,8 @@ from mrrlens.session import new_run_dir
 from mrrlens.sources.storage import TableVersions
 from mrrlens.sources.tables import read_source, table_path
 from mrrlens.streaming import corrections as corrections_stream
+from mrrlens.streaming.cases import CorrectionCases
+from mrrlens.streaming.movements import MovementStream
 
 # The load time at which ``snapshot_as_of`` reconstructs the snapshot.
 AS_OF = datetime(2024, 7, 1, tzinfo=timezone.utc)
@@ -601,6 +603,21 @@ def streaming_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.bridge()
 
 
+def correction_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and bundle each customer's corrections that arrive close together into cases."""
+    cases = CorrectionCases(spark, _warehouse(spark, "correction_cases"))
+    cases.follow(_feed(spark, data_dir))
+    return cases.cases()
+
+
+def movement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the snapshot's rows and label each customer's revenue movements as they arrive."""
+    stream = MovementStream(spark, _warehouse(spark, "movement_stream"))
+    stream.follow(corrections_stream.read_feed(spark, table_path(data_dir, "customer_month"),
+                                               schema=schemas.CUSTOMER_MONTH))
+    return stream.movements()
+
+
 # Predictive reports
 
 def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
