@@ -29,6 +29,8 @@ from mrrlens.llm.arrow_maps import map_batches, text_slices, texts_of
 WORD_TOKENIZER = "word_bpe_49k.json"
 # A Python worker forgets its known chunks beyond this number, which bounds its memory.
 KNOWN_CHUNKS = 100_000
+# Longer chunks, as in texts without spaces, seldom come again and are not kept.
+LONGEST_KNOWN = 100
 SPACES = regex.compile(r"[^\S\x1c-\x1f]+")
 NO_RANK = np.iinfo(np.int64).max
 PAIR_BASE = 1 << 32
@@ -163,7 +165,14 @@ class BpeCodec:
             self.forget()
         if new := set().union(*split) - self.known.keys():
             self.learn(new)
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+        encoded = [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+        for chunk in new:
+            if len(chunk) > LONGEST_KNOWN:
+                del self.known[chunk]
+                for word in self.words_of(chunk):
+                    if len(word) > LONGEST_KNOWN:
+                        self.words.pop(word, None)
+        return encoded
 
     def decode(self, ids: bytes) -> str:
         """Text of token ids: their strings, end-of-word marks included, space-joined."""

@@ -89,17 +89,22 @@ class LanguageFilters:
             out[:, i] = np.maximum(0, (hits - total * self.chance[i]) / (1 - self.chance[i]))
         return out
 
-    def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
-        """Language and share of the evidence for each text; ties go to the more common one."""
-        if not self.languages:
-            return [UNKNOWN] * len(texts), [0.0] * len(texts)
+    def predict(self, texts: list[str]) -> tuple[list[str], list[float], list[int], list[float]]:
+        """Language and share of the evidence for each text; ties go to the more common one.
+
+        Also the number of the text's n-grams and the share of them that the language contains.
+        """
         hashes, owner, n_letters = grams(texts)
+        n_grams = np.bincount(owner, minlength=len(texts))
+        if not self.languages:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts), n_grams.tolist(), [0.0] * len(texts)
         counts = self.counts(hashes, owner, len(texts))
         total = counts.sum(axis=1)
         best = counts.argmax(axis=1)
         score = counts.max(axis=1) / np.where(total > 0, total, 1)
         return ([self.languages[b] if n else UNKNOWN for b, n in zip(best, n_letters, strict=True)],
-                np.where(n_letters > 0, score, 0.0).tolist())
+                np.where(n_letters > 0, score, 0.0).tolist(), n_grams.tolist(),
+                (counts.max(axis=1) / np.maximum(n_grams, 1)).tolist())
 
 
 def build_filters(languages: tuple[str, ...], gram_masks: list[tuple[int, list[int]]]) -> LanguageFilters:
@@ -177,23 +182,23 @@ def train_filters(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """Language of every whole text: ``(id_col, lang_pred, score)``, one row per input row.
+    """Language of every whole text: ``(id_col, lang_pred, score, n_grams, known)``, one row per input row.
 
     ``score`` is the winner's share of all languages' corrected hits, from 0 to
-    1. NULL texts and texts without a letter are ``und`` with score 0.
+    1. NULL texts and texts without a letter are ``und`` with score 0. ``known`` is the share of the
+    text's ``n_grams`` that the winner contains: next to none in a language that was never learned.
     """
     def predict(batches):
         for batch in batches:
-            langs, scores = [], []
+            found = [[], [], [], []]
             for part in text_slices(texts_of(batch.column(1)), SLICE_CHARS):
-                found = filters.predict(part)
-                langs += found[0]
-                scores += found[1]
+                for column, values in zip(found, filters.predict(part), strict=True):
+                    column += values
+            kinds = (pa.string(), pa.float64(), pa.int64(), pa.float64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                [id_col, "lang_pred", "score"])
+                [batch.column(0), *map(pa.array, found, kinds)], [id_col, "lang_pred", "score", "n_grams", "known"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_batches(
         docs.select(id_col, text_col), predict,
-        f"`{id_col}` {kind}, lang_pred string, score double")
+        f"`{id_col}` {kind}, lang_pred string, score double, n_grams long, known double")

@@ -37,6 +37,8 @@ CHUNK_CHARS = 1 << 16
 # A Python worker forgets words and states beyond these numbers, which bounds its memory.
 KNOWN_PATHS = 500_000
 KNOWN_STATES = 500_000
+# Longer words, as in texts without spaces, seldom come again and are not kept.
+LONGEST_KNOWN = 100
 
 
 class Pieces:
@@ -126,7 +128,8 @@ class Transitions(dict):
         for character in word:
             state, change = state[character]
             emitted += change
-        self[word] = emitted
+        if len(word) <= LONGEST_KNOWN:
+            self[word] = emitted
         return emitted
 
     def emitted(self, words: list[str]) -> int:

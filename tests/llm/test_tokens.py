@@ -61,3 +61,15 @@ def test_counting_goes_on_after_forgetting(texts, monkeypatch):
     for text in texts[5:500]:
         transitions.bound_memory()
         assert token_counts.running_counts(text, transitions)[-1] == len(library.encode(text))
+
+
+def test_texts_without_spaces_are_not_kept():
+    """However many long texts without spaces a worker has seen, it holds few of their characters."""
+    encoder = bpe.load_codec(bpe.tokenizer_path(bpe.WORD_TOKENIZER))
+    transitions = token_counts.Transitions(bpe.tokenizer_path(token_counts.PIECE_TOKENIZER))
+    for i in range(30):
+        text = f"x{i}" + "漢字" * 10_000 + " abc" + "é" * 500
+        encoder.encode([text])
+        token_counts.running_counts(text, transitions)
+    for known in (encoder.known, encoder.words, transitions):
+        assert sum(map(len, known)) < 50_000 and all(len(x) <= 100 for x in known)
