@@ -21,18 +21,27 @@ from mrrlens.llm.queries import read
 from mrrlens.session import new_run_dir
 
 
+# N-grams from which a text's language can be told to be unknown, and the share that a learned language has.
+ENOUGH_GRAMS, LEAST_KNOWN = 50, 0.25
+
+
 def keep_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Documents whose id is among ``ids``."""
     return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a letter; all others have a most likely language."""
+    """Drop documents without a letter, and those in a language that no labelled document is in.
+
+    A language is unknown if next to none of the text's n-grams occur in a learned one. Short texts
+    have too few n-grams to tell and stay.
+    """
     filters = language_id.train_filters(docs)
     if not filters.languages:
         return docs.filter(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
     found = language_id.identify_languages(docs, filters)
-    return keep_rows(docs, found.filter(F.col("lang_pred") != language_id.UNKNOWN))
+    return keep_rows(docs, found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (
+        (F.col("n_grams") < ENOUGH_GRAMS) | (F.col("known") >= LEAST_KNOWN))))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
