@@ -18,6 +18,7 @@ from mrrlens.operators import (arrivals, channels, checks, cohorts, corrections,
                                reports, restatements, simulation, summaries)
 from mrrlens.operators.fact import distinct_snapshot, fact_customer_month as build_fact
 from mrrlens.plans import refresh
+from mrrlens.plans.closing_store import PublishedBridge, SettlementStore
 from mrrlens.plans.fact_store import FactStore
 from mrrlens.plans.history_store import HistoryStore
 from mrrlens.plans.retention_store import RetentionStore
@@ -120,6 +121,12 @@ def text_import(spark: SparkSession, data_dir: str) -> DataFrame:
                                       _warehouse(spark, "text_import"))
 
 
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of source files delivered as text that silently differ from the stored tables."""
+    stored = {name: _read(spark, data_dir, name) for name in schemas.SOURCE_TABLES}
+    return delivered_text.differing_lines(_read(spark, data_dir, "import_lines"), stored)
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of every required column of the four source tables."""
     tables = {t: _read(spark, data_dir, t)
@@ -557,6 +564,20 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.history()
 
 
+def correction_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each monthly run bills or credits customers because of corrections since the run before."""
+    store = SettlementStore(spark, f"{_warehouse(spark, 'correction_settlement')}/amounts")
+    store.settle(_read(spark, data_dir, "customer_month"), _read(spark, data_dir, "customer_month_changes"))
+    return store.amounts()
+
+
+def published_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The MRR bridge with each month frozen at its close and later corrections on a line of their own."""
+    store = PublishedBridge(spark, f"{_warehouse(spark, 'published_bridge')}/reports")
+    store.close_books(_read(spark, data_dir, "customer_month"), _read(spark, data_dir, "customer_month_changes"))
+    return store.bridge()
+
+
 def retention_between_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers paying in one month who also pay in a later one, per channel, from stored sketches."""
     store = RetentionStore(spark, f"{_warehouse(spark, 'retention_between_months')}/sketches")
