@@ -33,6 +33,8 @@ MOST_WORDS = 4
 UPPER, PIECE_ENDS = bytes(range(65, 91)), b".,;:!?\n\v\f\r"
 PLAIN = bytes.maketrans(UPPER + b"\t" + PIECE_ENDS, UPPER.lower() + b" " + b"\n" * len(PIECE_ENDS))
 VALUES = byte_values(1), byte_values(2)
+# Leading bits of a phrase's key by which shards count it: enough for 10**12 different phrases, and short to shuffle.
+SHARD_BITS = 40
 NEXT_WORD, FINISH = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)
 COUNTED = {"lang": pa.string(), "phrase": pa.string(), "n_words": pa.int32(), "f": pa.int64()}
 
@@ -94,7 +96,7 @@ def is_set(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def bitmap_of(keys: DataFrame, bits: int) -> np.ndarray:
     """Bitmap of ``2 ** bits`` places, those of the keys' leading bits set; it does not grow with the keys."""
-    place = F.shiftrightunsigned("key", 64 - bits)
+    place = F.shiftrightunsigned("key", SHARD_BITS - bits)
     words = (keys.select(place.alias("place"))
              .groupBy(F.shiftright("place", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("mask")).toArrow())
@@ -105,8 +107,9 @@ def bitmap_of(keys: DataFrame, bits: int) -> np.ndarray:
 
 def frequent_somewhere(docs: DataFrame, sizes: tuple[int, ...], support: int, shards: int,
                        pairs: np.ndarray | None = None) -> DataFrame:
-    """Keys of the phrases that occur ``support`` times in some shard.
+    """Keys, cut to ``SHARD_BITS``, of the phrases that occur ``support`` times in some shard.
 
+    Phrases that share a key are counted together, so none that is frequent is missed.
     With ``pairs``, only phrases all of whose word pairs are set in it are counted: others cannot be frequent.
     """
     shared = None if pairs is None else docs.sparkSession.sparkContext.broadcast(pairs)
@@ -122,7 +125,8 @@ def frequent_somewhere(docs: DataFrame, sizes: tuple[int, ...], support: int, sh
                         for k in range(size - 1):
                             keep &= good[k:k + len(keep)]
                     found.append(words.keys(size)[keep])
-                keys, counts = np.unique(np.concatenate(found), return_counts=True)
+                short = np.concatenate(found) >> np.uint64(64 - SHARD_BITS)
+                keys, counts = np.unique(short, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int32))], ["key", "count"])
 
