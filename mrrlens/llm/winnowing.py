@@ -1,15 +1,16 @@
 """Document fingerprints by winnowing.
 
-Every run of ``GRAM`` words is hashed, and of each window of consecutive hashes
-the smallest is kept with its place, the rightmost of equal ones. Two texts that
-share a run of at least ``WINDOW + GRAM - 1`` words share a kept hash. A run of more than
-``LONGEST_WORD`` characters without a space, as in Chinese or packed code, has a word of
-``PIECE`` characters at each of its places, so shared passages are found wherever they start.
+Every run of ``GRAM`` letters and digits is hashed, and of each window of ``WINDOW``
+consecutive hashes the smallest is kept with its place, the rightmost of equal ones. Two
+texts that share ``WINDOW + GRAM - 1`` letters and digits in a row share a kept hash, in any
+language and wherever the shared part starts. Spaces, punctuation and line breaks do not count,
+so a text set in other lines has the same fingerprint.
 
 All steps are array functions. A hash and its place are packed into one number,
 hash first and places counted backwards, so that the smallest number of a
-window is the rightmost smallest hash; window minima come from repeated
-halving of the window, not from a loop over it.
+window is the rightmost smallest hash; window minima come from growing
+windows, not from a loop over each. Long texts are taken in blocks, so memory does not grow with
+every step's copy of a whole text.
 """
 
 from __future__ import annotations
@@ -17,24 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-GRAM = 4
-WINDOW = 8
+GRAM = 12
+WINDOW = 12
 PLACE_BITS = 30
 LAST_PLACE = (1 << PLACE_BITS) - 1
 PADDING = (1 << 63) - 1
-LONGEST_WORD = 24
-PIECE = 8
-
-
-def neighbours(values: Column, apart: int, combine) -> Column:
-    """``combine`` each element with the one ``apart`` places later; the last ones have none."""
-    pairs = F.size(values) - apart
-    return F.zip_with(F.slice(values, 1, pairs), F.slice(values, apart + 1, pairs), combine)
-
-
-def padded(values: Column, least: int, value: int) -> Column:
-    missing = F.greatest(F.lit(least) - F.size(values), F.lit(0))
-    return F.concat(values, F.array_repeat(F.lit(value).cast("long"), missing))
+# Windows of a text that are worked on together.
+BLOCK = 1 << 15
+# Bytes of a character in UTF-32, whose characters can be reached by their number.
+WIDTH = 4
 
 
 def step(values: Column, then) -> Column:
@@ -45,37 +37,45 @@ def step(values: Column, then) -> Column:
 def kept_hashes(text: Column) -> Column:
     """Packed hashes and places that winnowing keeps of a text, in order of place.
 
-    A text of fewer words than a run or window has one hash; a NULL text and one
-    without words have none.
+    A text of fewer characters than a run or window has one hash. One without letters and
+    digits is taken by its other characters; a NULL text and one of white space have none.
     """
-    text = F.coalesce(text, F.lit(""))
-    words = F.regexp_extract_all(text, F.lit(r"\S+"), F.lit(0))
-    pieces = lambda w: F.regexp_extract_all(w, F.lit(rf"(?=(\S{{{PIECE}}}))\S"), F.lit(1))
-    hashes = F.when(text.rlike(rf"\S{{{LONGEST_WORD + 1}}}"), F.flatten(F.transform(words, lambda w: F.when(
-        F.length(w) > LONGEST_WORD, F.transform(pieces(w), lambda x: F.xxhash64(x))
-    ).otherwise(F.array(F.xxhash64(w)))))).otherwise(F.transform(words, lambda w: F.xxhash64(w)))
-    out = F.when(F.size(hashes) > 0, step(hashes, lambda h: step(padded(h, GRAM, 0), winnow)))
-    return F.coalesce(out, F.array().cast("array<long>"))
-
-
-def winnow(hashes: Column) -> Column:
-    """Packed window minima of the runs of words with the given hashes."""
-    def pack(value, place):
-        return F.shiftleft(F.shiftrightunsigned(value, PLACE_BITS + 1), PLACE_BITS).bitwiseOR(
+    letters = F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", "")
+    counted = F.when(letters != "", letters).otherwise(F.regexp_replace(text, r"\s+", ""))
+    found = step(F.encode(counted, "UTF-32"), lambda chars: F.when(F.length(chars) > 0, winnow(chars)))
+    return F.coalesce(found, F.array().cast("array<long>"))
+
+
+def winnow(chars: Column) -> Column:
+    """Packed window minima of a text that is not empty, given in UTF-32."""
+    last_gram = F.greatest(F.shiftright(F.length(chars), 2) - GRAM, F.lit(0))
+    starts = F.sequence(F.lit(0), F.greatest(last_gram - WINDOW + 1, F.lit(0)), F.lit(BLOCK))
+
+    def packed(place):
+        gram = F.substring(chars, place * WIDTH + 1, F.lit(GRAM * WIDTH))
+        return F.shiftleft(F.shiftrightunsigned(F.xxhash64(gram), PLACE_BITS + 1), PLACE_BITS).bitwiseOR(
             F.lit(LAST_PLACE).cast("long") - place)
 
-    def halves(values, size, combine, then):
-        """Combine runs of ``size`` elements, a power of two, by doubling."""
-        def grow(current, reach):
-            if reach == size:
-                return then(current)
-            return step(neighbours(current, reach, combine), lambda x: grow(x, 2 * reach))
-        return grow(values, 1)
+    def block(start):
+        places = F.sequence(start, F.least(start + BLOCK + WINDOW - 2, last_gram))
+        return window_minima(F.transform(places, packed))
+
+    return F.array_distinct(F.flatten(F.transform(starts, block)))
+
+
+def window_minima(values: Column) -> Column:
+    """Distinct minima of all windows, in order; fewer values than a window are one."""
+    def grow(minima, size):
+        if size == WINDOW:
+            return F.array_distinct(minima)
+        apart = min(size, WINDOW - size)
+        pairs = F.size(minima) - apart
+        grown = F.zip_with(F.slice(minima, 1, pairs), F.slice(minima, apart + 1, pairs),
+                           lambda a, b: F.least(a, b))
+        return step(grown, lambda x: grow(x, size + apart))
 
-    return halves(hashes, GRAM, lambda a, b: F.xxhash64(a, b), lambda grams: step(
-        padded(F.transform(grams, pack), WINDOW, PADDING),
-        lambda packed: halves(
-            packed, WINDOW, lambda a, b: F.least(a, b), F.array_distinct)))
+    missing = F.greatest(F.lit(WINDOW) - F.size(values), F.lit(0))
+    return step(F.concat(values, F.array_repeat(F.lit(PADDING), missing)), lambda x: grow(x, 1))
 
 
 def hashes_of(kept: Column) -> Column:
@@ -84,7 +84,7 @@ def hashes_of(kept: Column) -> Column:
 
 
 def places_of(kept: Column) -> Column:
-    """Number of the first word of each kept run, from 0."""
+    """Place of each kept run's first character among those that count, from 0."""
     return F.transform(kept, lambda x: F.lit(LAST_PLACE).cast("long") - x.bitwiseAND(
         F.lit(LAST_PLACE).cast("long")))
 

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from mrrlens.llm import winnowing as w
@@ -13,37 +15,65 @@ def fingerprints(spark, texts):
     ).orderBy("id").collect()
 
 
-def test_window_minima_match_brute_force(spark):
+def plainly_winnowed(text):
+    """Kept (place, hash) pairs of a text of letters, window by window."""
+    grams = [text[i:i + w.GRAM] for i in range(max(1, len(text) - w.GRAM + 1))]
+    hashes = [xxhash.xxh64_intdigest(g.encode("utf-32-be"), 42) >> (w.PLACE_BITS + 1) for g in grams]
+    kept = set()
+    for start in range(max(1, len(hashes) - w.WINDOW + 1)):
+        window = list(enumerate(hashes))[start:start + w.WINDOW]
+        least = min(h for _, h in window)
+        kept.add(max((i, h) for i, h in window if h == least))
+    return sorted(kept)
+
+
+def random_text(rng, letters, length):
+    return "".join(rng.choice(letters) for _ in range(length))
+
+
+@pytest.mark.parametrize("block", [w.BLOCK, 7])
+def test_kept_hashes_match_plain_winnowing(spark, monkeypatch, block):
+    """Of short, repetitive and long texts, also where these are taken in many blocks."""
+    monkeypatch.setattr(w, "BLOCK", block)
     rng = random.Random(5)
-    texts = [" ".join(rng.choice("abc") for _ in range(n)) for n in (4, 11, 12, 13, 60, 200)]
+    edge = w.GRAM + w.WINDOW
+    texts = [random_text(rng, letters, n) for letters in ("a", "ab", "abcdefgh", "漢字é𝒳")
+             for n in (1, w.GRAM - 1, w.GRAM, w.GRAM + 1, edge - 2, edge - 1, edge, edge + 7, 300)]
     for text, row in zip(texts, fingerprints(spark, texts), strict=True):
-        words = text.split()
-        runs = [" ".join(words[i:i + w.GRAM]) for i in range(len(words) - w.GRAM + 1)]
-        value = dict(zip(row.places, [k >> w.PLACE_BITS for k in row.kept], strict=True))
-        assert row.places == sorted(set(row.places)) and value
-        # Equal runs have equal hashes, and every window holds a kept place.
-        assert len({runs[p] for p in row.places}) == len(set(value.values()))
-        for i in range(max(1, len(runs) - w.WINDOW + 1)):
-            assert any(i <= p < i + w.WINDOW for p in row.places)
+        assert list(zip(row.places, [k >> w.PLACE_BITS for k in row.kept], strict=True)) == plainly_winnowed(text)
 
 
-def test_shared_runs_are_found_and_ties_go_right(spark):
-    shared = " ".join(f"s{i}" for i in range(w.WINDOW + w.GRAM - 1))
-    a, b, same = fingerprints(spark, ["x y z " + shared + " q", shared + " other words", "r " * 40])
-    assert set(a.hashes) & set(b.hashes)
-    assert same.places == list(range(w.WINDOW - 1, 40 - w.GRAM + 1))
+def test_one_more_character_leaves_most_hashes(spark):
+    """Whatever the text's length and script, and whether words have spaces between them."""
+    rng = random.Random(3)
+    chinese = [chr(0x4E00 + i) for i in range(3000)]
+    for letters in (chinese, "abcdefghijklmnopqrstuvwxyz     "):
+        texts = [random_text(rng, letters, n) for n in (40, 100, 2000)]
+        for text in texts:
+            plain, before, after = fingerprints(spark, [text, "x" + text, text + "x"])
+            for changed in (before, after):
+                assert len(set(plain.hashes) & set(changed.hashes)) >= 0.6 * len(plain.hashes)
+    short = random_text(rng, chinese, w.GRAM + w.WINDOW)
+    a, b, c = fingerprints(spark, [short, "前" + short, short + "後"])
+    assert set(a.hashes) <= set(b.hashes) and set(a.hashes) <= set(c.hashes)
 
 
-def test_odd_texts(spark):
-    rows = fingerprints(spark, [None, "", " \n", "one", "one", "two", "漢" * 5000])
-    assert [len(r.hashes) for r in rows[:6]] == [0, 0, 0, 1, 1, 1]
-    assert rows[3][1:] == rows[4][1:] and rows[3].hashes != rows[5].hashes
-    assert rows[6].hashes
+def test_shared_passages_are_found(spark):
+    rng = random.Random(8)
+    passage = random_text(rng, "abcdefghijklmnop", w.WINDOW + w.GRAM - 1)
+    a, b, other = fingerprints(spark, ["xyz " + passage + " q", passage + "zzzzz", passage[::-1]])
+    assert set(a.hashes) & set(b.hashes) and not set(a.hashes) & set(other.hashes)
 
 
-def test_text_without_spaces_is_alike_wherever_it_starts(spark):
-    rng = random.Random(3)
-    text = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(2000))
-    a, b, part, other = fingerprints(spark, [text, "x" + text, "前" * 30 + text[701:701 + 18], text[::-1]])
-    assert len(set(a.hashes) & set(b.hashes)) > 0.98 * len(a.hashes)
-    assert set(a.hashes) & set(part.hashes) and not set(a.hashes) & set(other.hashes)
+def test_line_ends_and_punctuation_do_not_count(spark):
+    rng = random.Random(4)
+    lines = [random_text(rng, [chr(0x4E00 + i) for i in range(3000)], 24) for _ in range(40)]
+    a, b = fingerprints(spark, ["\n".join(lines), "。\n".join(lines) + "。"])
+    assert a.kept == b.kept and a.kept
+
+
+def test_odd_texts(spark):
+    rows = fingerprints(spark, [None, "", " \n", "one", "one", "two", "?!", "漢" * 90000])
+    assert [len(r.hashes) for r in rows] == [0, 0, 0, 1, 1, 1, 1, 1]
+    assert rows[3][1:] == rows[4][1:] and rows[3].hashes != rows[5].hashes
+    assert fingerprints(spark, []) == []
