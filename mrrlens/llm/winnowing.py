@@ -8,9 +8,8 @@ so a text set in other lines has the same fingerprint.
 
 All steps are array functions. A hash and its place are packed into one number,
 hash first and places counted backwards, so that the smallest number of a
-window is the rightmost smallest hash; window minima come from growing
-windows, not from a loop over each. Long texts are taken in blocks, so memory does not grow with
-every step's copy of a whole text.
+window is the rightmost smallest hash. Long texts are taken in blocks, so that no step holds
+numbers for a whole text.
 """
 
 from __future__ import annotations
@@ -19,10 +18,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAM = 12
-WINDOW = 12
-PLACE_BITS = 30
-LAST_PLACE = (1 << PLACE_BITS) - 1
-PADDING = (1 << 63) - 1
+# A window is this many groups of this many hashes, so its minimum takes two short steps.
+GROUPS, GROUP = 3, 4
+WINDOW = GROUPS * GROUP
+HASH_BITS = 32
+LAST_PLACE = (1 << HASH_BITS) - 1
 # Windows of a text that are worked on together.
 BLOCK = 1 << 15
 # Bytes of a character in UTF-32, whose characters can be reached by their number.
@@ -47,46 +47,44 @@ def kept_hashes(text: Column) -> Column:
 
 
 def winnow(chars: Column) -> Column:
-    """Packed window minima of a text that is not empty, given in UTF-32."""
-    last_gram = F.greatest(F.shiftright(F.length(chars), 2) - GRAM, F.lit(0))
-    starts = F.sequence(F.lit(0), F.greatest(last_gram - WINDOW + 1, F.lit(0)), F.lit(BLOCK))
+    """Packed window minima of a text that is not empty, given in UTF-32.
+
+    Places are numbers of bytes here, from 1 as ``substring`` counts them.
+    """
+    last_gram = F.greatest(F.length(chars) - (GRAM * WIDTH - 1), F.lit(1))
+    last_window = F.greatest(last_gram - (WINDOW - 1) * WIDTH, F.lit(1))
 
     def packed(place):
-        gram = F.substring(chars, place * WIDTH + 1, F.lit(GRAM * WIDTH))
-        return F.shiftleft(F.shiftrightunsigned(F.xxhash64(gram), PLACE_BITS + 1), PLACE_BITS).bitwiseOR(
-            F.lit(LAST_PLACE).cast("long") - place)
+        gram = F.substring(chars, place, F.lit(GRAM * WIDTH))
+        return F.xxhash64(gram).bitwiseOR(F.lit(LAST_PLACE)) - place
 
     def block(start):
-        places = F.sequence(start, F.least(start + BLOCK + WINDOW - 2, last_gram))
-        return window_minima(F.transform(places, packed))
+        end = F.least(start + (BLOCK + WINDOW - 2) * WIDTH, last_gram)
+        return window_minima(F.transform(F.sequence(start, end, F.lit(WIDTH)), packed))
 
+    starts = F.sequence(F.lit(1), last_window, F.lit(BLOCK * WIDTH))
     return F.array_distinct(F.flatten(F.transform(starts, block)))
 
 
 def window_minima(values: Column) -> Column:
     """Distinct minima of all windows, in order; fewer values than a window are one."""
-    def grow(minima, size):
-        if size == WINDOW:
-            return F.array_distinct(minima)
-        apart = min(size, WINDOW - size)
-        pairs = F.size(minima) - apart
-        grown = F.zip_with(F.slice(minima, 1, pairs), F.slice(minima, apart + 1, pairs),
-                           lambda a, b: F.least(a, b))
-        return step(grown, lambda x: grow(x, size + apart))
+    def least_of(numbers, count, apart):
+        return F.transform(numbers, lambda x, i: F.least(
+            x, *(F.get(numbers, i + apart * n) for n in range(1, count))))
 
-    missing = F.greatest(F.lit(WINDOW) - F.size(values), F.lit(0))
-    return step(F.concat(values, F.array_repeat(F.lit(PADDING), missing)), lambda x: grow(x, 1))
+    return step(values, lambda v: step(least_of(v, GROUP, 1), lambda groups: F.array_distinct(F.slice(
+        least_of(groups, GROUPS, GROUP), 1, F.greatest(F.size(v) - WINDOW + 1, F.lit(1))))))
 
 
 def hashes_of(kept: Column) -> Column:
     """Distinct hashes of a fingerprint, without their places."""
-    return F.array_distinct(F.transform(kept, lambda x: F.shiftrightunsigned(x, PLACE_BITS)))
+    return F.array_distinct(F.transform(kept, lambda x: F.shiftright(x, HASH_BITS).cast("int")))
 
 
 def places_of(kept: Column) -> Column:
     """Place of each kept run's first character among those that count, from 0."""
-    return F.transform(kept, lambda x: F.lit(LAST_PLACE).cast("long") - x.bitwiseAND(
-        F.lit(LAST_PLACE).cast("long")))
+    return F.transform(kept, lambda x: F.shiftright(
+        F.lit(LAST_PLACE - 1) - x.bitwiseAND(F.lit(LAST_PLACE)), 2))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -18,7 +18,8 @@ def fingerprints(spark, texts):
 def plainly_winnowed(text):
     """Kept (place, hash) pairs of a text of letters, window by window."""
     grams = [text[i:i + w.GRAM] for i in range(max(1, len(text) - w.GRAM + 1))]
-    hashes = [xxhash.xxh64_intdigest(g.encode("utf-32-be"), 42) >> (w.PLACE_BITS + 1) for g in grams]
+    digests = [xxhash.xxh64_digest(g.encode("utf-32-be"), 42) for g in grams]
+    hashes = [int.from_bytes(d[:4], signed=True) for d in digests]
     kept = set()
     for start in range(max(1, len(hashes) - w.WINDOW + 1)):
         window = list(enumerate(hashes))[start:start + w.WINDOW]
@@ -40,7 +41,7 @@ def test_kept_hashes_match_plain_winnowing(spark, monkeypatch, block):
     texts = [random_text(rng, letters, n) for letters in ("a", "ab", "abcdefgh", "漢字é𝒳")
              for n in (1, w.GRAM - 1, w.GRAM, w.GRAM + 1, edge - 2, edge - 1, edge, edge + 7, 300)]
     for text, row in zip(texts, fingerprints(spark, texts), strict=True):
-        assert list(zip(row.places, [k >> w.PLACE_BITS for k in row.kept], strict=True)) == plainly_winnowed(text)
+        assert list(zip(row.places, [k >> w.HASH_BITS for k in row.kept], strict=True)) == plainly_winnowed(text)
 
 
 def test_one_more_character_leaves_most_hashes(spark):
