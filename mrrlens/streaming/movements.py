@@ -1,37 +1,39 @@
 """Revenue movements announced as billing rows arrive.
 
-Each customer's months and MRR are kept as keyed state, at most one entry per month. A row is
-labelled against the customer's latest earlier month, and a row that comes late also corrects the
-label of the month after it. Every micro-batch publishes its new and corrected labels in a folder of its
-own, which a repeated batch writes again, so nothing is lost or repeated by a stop.
+A row is labelled against the customer's latest earlier month, and a row that comes late also
+corrects the label of the month after it. What was published before is all that a micro-batch needs to know of
+its customers. It publishes its new and corrected labels in a folder of its own, which a repeated
+batch writes again, so nothing is lost or repeated by a stop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mrrlens.functions.expressions import movement_type
 from mrrlens.streaming.corrections import run_streams
 
 LABELLED = "customer_id long, day int, mrr int, prev_mrr int"
-KNOWN = "days array<int>, mrr array<int>"
 
 
-def labelled(days: list[int], mrr: list[int], known: dict[int, int]) -> list[tuple[int, int, int]]:
-    """New and corrected (day, mrr, previous mrr) of a customer; ``known`` is brought up to date."""
-    new = {d: m for d, m in zip(days, mrr, strict=True) if d not in known}
-    known.update(new)
-    out, before = [], None
-    for day in sorted(known):
-        if day in new or before in new:
-            out.append((day, known[day], known.get(before, 0)))
-        before = day
-    return out
+def movement_columns() -> list[Column]:
+    return [F.col("customer_id"), F.date_from_unix_date("day").alias("month_start"), F.col("mrr"), F.col("prev_mrr"),
+            (F.col("mrr") - F.col("prev_mrr")).alias("mrr_delta"),
+            movement_type("prev_mrr", "mrr").alias("mrr_movement_type")]
+
+
+def labelled(rows: DataFrame) -> DataFrame:
+    """New and corrected labels from billing rows, of which those with ``is_new`` were not announced before.
+
+    Copies add nothing. A month's label is corrected when the customer's month before it is new.
+    """
+    months = Window.partitionBy("customer_id").orderBy("day")
+    return (rows.groupBy("customer_id", "day")
+            .agg(F.min_by("mrr", "is_new").alias("mrr"), F.min("is_new").alias("is_new"))
+            .withColumns({"prev_mrr": F.coalesce(F.lag("mrr").over(months), F.lit(0)),
+                          "follows_new": F.coalesce(F.lag("is_new").over(months), F.lit(False))})
+            .filter("is_new OR follows_new").select("customer_id", "day", "mrr", "prev_mrr"))
 
 
 class MovementStream:
@@ -43,33 +45,27 @@ class MovementStream:
 
     def follow(self, customer_month: DataFrame, max_batches: int | None = None, continuous: bool = False) -> None:
         """Label what is new in the stream of snapshot rows; a later call goes on from there."""
-        def label(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-            known = dict(zip(*state.get, strict=True)) if state.exists else {}
-            rows = pd.concat(frames)
-            found = labelled(rows["day"].tolist(), rows["mrr"].tolist(), known)
-            if found:
-                state.update((list(known), list(known.values())))
-                yield pd.DataFrame([(key[0], *x) for x in found], columns=["customer_id", "day", "mrr", "prev_mrr"])
-
         def publish(batch: DataFrame, epoch: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{self.root}/movements/epoch={epoch}")
-
-        rows = (customer_month.select("customer_id", F.unix_date("month").alias("day"), "mrr").groupBy("customer_id")
-                .applyInPandasWithState(label, LABELLED, KNOWN, "update", GroupStateTimeout.NoTimeout))
-        writer = (rows.writeStream.outputMode("update").foreachBatch(publish)
-                  .option("checkpointLocation", f"{self.root}/progress"))
+            rows = batch.withColumn("is_new", F.lit(True))
+            if epoch > 0:
+                known = self._published().filter(F.col("epoch") < epoch).join(
+                    batch.select("customer_id"), "customer_id", "left_semi")
+                rows = rows.unionByName(known.select("customer_id", "day", "mrr", F.lit(False).alias("is_new")))
+            labelled(rows).write.mode("overwrite").parquet(f"{self.root}/movements/epoch={epoch}")
+
+        rows = customer_month.select("customer_id", F.unix_date("month").alias("day"), "mrr")
+        writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", f"{self.root}/progress")
         run_streams(self.spark, writer, continuous, max_batches)
 
+    def _published(self) -> DataFrame:
+        return self.spark.read.schema(f"{LABELLED}, epoch long").parquet(f"{self.root}/movements")
+
     def announced(self) -> DataFrame:
         """Every label as it was published, with the number of its micro-batch."""
-        return (self.spark.read.schema(f"{LABELLED}, epoch long").parquet(f"{self.root}/movements")
-                .select("customer_id", F.date_from_unix_date("day").alias("month_start"), "mrr", "prev_mrr",
-                        (F.col("mrr") - F.col("prev_mrr")).alias("mrr_delta"),
-                        movement_type("prev_mrr", "mrr").alias("mrr_movement_type"), "epoch"))
+        return self._published().select(*movement_columns(), "epoch")
 
     def movements(self) -> DataFrame:
         """The latest label of every customer and month."""
-        values = ["mrr", "prev_mrr", "mrr_delta", "mrr_movement_type"]
-        return (self.announced().groupBy("customer_id", "month_start")
-                .agg(F.max_by(F.struct(*values), "epoch").alias("last"))
-                .select("customer_id", "month_start", "last.*"))
+        latest = self._published().groupBy("customer_id", "day").agg(
+            F.max_by("mrr", "epoch").alias("mrr"), F.max_by("prev_mrr", "epoch").alias("prev_mrr"))
+        return latest.select(*movement_columns())
