@@ -5,6 +5,9 @@ from __future__ import annotations
 import pytest
 
 from mrrlens import jobs
+from mrrlens.plans.fact_store import fact_rows
+from mrrlens.plans.snapshot_store import SnapshotStore
+from mrrlens.sources.tables import read_source
 
 
 def plan_text(df) -> str:
@@ -57,3 +60,13 @@ def test_distinct_sketch_is_kept_per_period_not_per_row(spark, small_dir):
         if "approx_count_distinct" in line and "keys=[" in line:
             keys = line.split("keys=[")[1].split("]")[0]
             assert "customer_id" not in keys, line
+
+
+def exchanges(df) -> int:
+    return plan_text(df).count("Exchange hashpartitioning")
+
+
+def test_stored_snapshot_is_resolved_and_classified_in_one_shuffle(spark, small_dir, scratch):
+    store = SnapshotStore(spark, f"{scratch}/snapshot")
+    store.initialise(read_source(spark, small_dir, "customer_month"))
+    assert exchanges(fact_rows(store.snapshot())) == 1
