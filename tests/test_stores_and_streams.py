@@ -218,3 +218,12 @@ def test_continuous_merge_stream_runs_until_stopped(spark, small_dir, scratch):
     runner.join(60)
     assert not runner.is_alive()
     assert_same_rows(store.snapshot().collect(), expected_merge(spark, small_dir).collect())
+
+
+def test_streaming_bridge_reads_the_corrected_customers_once(spark, small_dir, scratch, monkeypatch):
+    live = stream.LiveBridge(spark, f"{scratch}/state")
+    live.initialise(read_source(spark, small_dir, "customer_month"))
+    read, calls = live.snapshot.state_of, []
+    monkeypatch.setattr(live.snapshot, "state_of", lambda customers: calls.append(1) or read(customers))
+    live.apply(read_source(spark, small_dir, "customer_month_changes").limit(5), 0)
+    assert len(calls) == 1
