@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import date
 from math import sqrt
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -68,3 +69,11 @@ def test_upsell_scores_predict_expansions(spark, data_root):
     assert judged.count() == scores.count() == outcome.count()
     area = BinaryClassificationEvaluator(rawPredictionCol="expansion_score").evaluate(judged)
     assert area >= 0.62
+
+
+def test_months_alike_in_all_traits_are_learned_from_once(spark):
+    features = spark.sql("""SELECT * FROM VALUES (DATE'2024-01-01', 50, 1.0, 0D), (DATE'2024-02-01', 50, 1.0, 0D),
+        (DATE'2024-02-01', 50, 1.0, 1D), (DATE'2024-02-01', 0, 1.0, 0D), (DATE'2024-09-01', 50, 1.0, 0D)
+        AS t(month_start, mrr, trait, label)""")
+    rows = models.training_rows(features, date(2024, 9, 1), ["trait"]).collect()
+    assert sorted((r.label, r.weight) for r in rows) == [(0, 2), (1, 1)]
