@@ -180,3 +180,9 @@ def test_segments_are_a_fixed_point(spark, small_dir):
     centres = {s: [sum(c) / len(m) for c in zip(*m, strict=True)] for s, m in members.items()}
     far = lambda r, s: sum((a - b) ** 2 for a, b in zip(r[1:], centres[s], strict=True))
     assert all(far(r, r.segment) <= min(far(r, s) for s in centres) + 1e-9 for r in rows)
+
+
+def test_churn_labels_need_no_join(spark, small_dir):
+    fact = fact_customer_month(read_source(spark, small_dir, "customer_month"))
+    labels = models.churn_labels(fact, fact.agg(F.max("month_start")).first()[0])
+    assert "Join" not in labels._jdf.queryExecution().executedPlan().toString()
