@@ -129,9 +129,9 @@ def check_lifecycle(history: DataFrame, customers: DataFrame, latest=None) -> Da
 
 # Input validation: per table, rule and column, with the offending rows.
 #
-# Each keyed table is profiled once: its rows grouped on every column with
-# their copy counts (a map-side-combined aggregate, so copies collapse before
-# the shuffle). Conflicting keys, repeat counts and the quarantined rows all
+# Each keyed table is profiled once: the rows of keys that occur more than once,
+# grouped on every column with their copy counts (a map-side-combined aggregate,
+# so copies collapse before the shuffle). Conflicting keys, repeat counts and the quarantined rows all
 # come from that profile; the raw table is only scanned again for NULLs.
 
 KEY_TABLES = ("plans", "customers", "customer_month")
@@ -142,6 +142,13 @@ def row_profile(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
+def repeated_key_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The part of ``row_profile`` that can break a rule: rows whose key (NULLs equal) occurs more than once."""
+    several = (df.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.count(F.lit(1)).alias("_rows"))
+               .filter("_rows > 1"))
+    return row_profile(df.join(several, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left_semi"))
+
+
 def conflicting_keys(profile: DataFrame, keys: list[str]) -> DataFrame:
     """Keys carrying two or more different rows, with their total row count."""
     return (profile.groupBy(*keys)
@@ -156,7 +163,7 @@ def validation_counts(tables: dict[str, DataFrame],
     not_null: rows with a NULL in a required column; duplicate_key: every row
     of a key carrying differing rows; repeated_row: copies beyond the first.
     """
-    profiles = profiles or {t: row_profile(tables[t]) for t in KEY_TABLES}
+    profiles = profiles or {t: repeated_key_rows(tables[t], schemas.TABLE_KEYS[t]) for t in KEY_TABLES}
     parts = [null_counts(tables[t], t, required_columns(t))
              .select("table_name", F.lit("not_null").alias("rule"), "column_name",
                      F.col("null_rows").alias("violations"))
@@ -184,7 +191,7 @@ def _repeat(profile: DataFrame, first_copy: int) -> DataFrame:
 def quarantine_rows(tables: dict[str, DataFrame],
                     profiles: dict[str, DataFrame] | None = None) -> DataFrame:
     """Each offending row as JSON, tagged with table, rule and column."""
-    profiles = profiles or {t: row_profile(tables[t]) for t in KEY_TABLES}
+    profiles = profiles or {t: repeated_key_rows(tables[t], schemas.TABLE_KEYS[t]) for t in KEY_TABLES}
     parts = []
     for t in schemas.SOURCE_TABLES:
         df = tables[t]

@@ -70,7 +70,8 @@ def input_validation(spark: SparkSession, root: str) -> DataFrame:
     """Check the raw tables, quarantine offending rows and return violation counts."""
     tables = raw_tables(spark)
     create_layers(spark, root, ("quarantine",))
-    profiles = {t: cut_lineage(checks.row_profile(tables[t])) for t in checks.KEY_TABLES}
+    profiles = {t: cut_lineage(checks.repeated_key_rows(tables[t], schemas.TABLE_KEYS[t]))
+                for t in checks.KEY_TABLES}
     publish_tables(spark, {"quarantine.rows": checks.quarantine_rows(tables, profiles),
                            "quarantine.counts": checks.validation_counts(tables, profiles)}, root)
     return spark.table("quarantine.counts")

@@ -82,3 +82,10 @@ def test_plan_names_resolve_after_normalisation(spark):
                                   "plan_name string")
     got = {r.plan_name: r.plan_id for r in dimensions.with_plan_id(names, plans).collect()}
     assert got == {" STÁNDARD nordics": 3, "premium": None, "Gold": None}
+
+
+def test_validation_profiles_only_repeated_keys(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "d"), (3, "e")],
+                                 "id int, name string")
+    found = checks.repeated_key_rows(rows, ["id"]).collect()
+    assert {tuple(r) for r in found} == {(2, "b", 2), (None, "c", 1), (None, "d", 1)}
