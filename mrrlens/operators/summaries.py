@@ -149,31 +149,26 @@ def price_variance(customer_month: DataFrame, plans: DataFrame) -> DataFrame:
 def trailing_nrr_12m(customer_month: DataFrame) -> DataFrame:
     """Year-over-year net and gross retention of customers paying 12 months earlier.
 
-    Every row counts twice: as itself, and as the earlier row of the month a year
-    on. One grouping on (customer_id, month) brings both together and lets repeats
-    collapse, so the table is read and shuffled once and no month is a hot key.
-    Months without rows a year earlier are left out.
+    Each customer's row a year on is looked up in the order of their months, so every
+    row is held once and no month is a hot key. Months without rows a year earlier are left out.
     """
-    mrr, none = F.col("mrr"), F.lit(None).cast("int")
-    twice = F.explode(F.array(
-        F.struct(F.col("month").alias("month_start"), mrr.alias("current"), none.alias("earlier")),
-        F.struct(add_months("month", 12).alias("month_start"), none.alias("current"),
-                 mrr.alias("earlier"))))
-    pairs = (customer_month.select("customer_id", twice.alias("x")).select("customer_id", "x.*")
-             .groupBy("customer_id", "month_start")
-             .agg(F.max("current").alias("current"), F.max("earlier").alias("earlier")))
-    paid = F.col("earlier") > 0
-    now = F.coalesce("current", F.lit(0))
-    capped = F.greatest(F.least("earlier", now), F.lit(0))
+    def year_on(value: str, partition: str = "") -> F.Column:
+        return F.expr(f"max({value}) OVER ({partition} ORDER BY month RANGE BETWEEN INTERVAL '12' MONTH FOLLOWING "
+                      "AND INTERVAL '12' MONTH FOLLOWING)")
+
+    rows = (customer_month.filter("mrr IS NOT NULL").groupBy("customer_id", "month").agg(F.max("mrr").alias("mrr"))
+            .select("month", "mrr", F.coalesce(year_on("mrr", "PARTITION BY customer_id"), F.lit(0)).alias("now")))
+    paid = F.col("mrr") > 0
 
     def total(value):
         return F.coalesce(F.sum(F.when(paid, value)), F.lit(0)).cast("bigint")
 
-    return (pairs.groupBy("month_start").agg(
-        F.count("current").alias("_rows"), F.count("earlier").alias("_earlier_rows"),
-        F.count_if(paid).alias("base_customers"), total(F.col("earlier")).alias("base_mrr"),
-        total(now).alias("current_mrr"), total(capped).alias("retained_capped_mrr"))
-        .filter((F.col("_rows") > 0) & (F.col("_earlier_rows") > 0))
+    months = rows.groupBy("month").agg(
+        F.count_if(paid).alias("base_customers"), total(F.col("mrr")).alias("base_mrr"),
+        total(F.col("now")).alias("current_mrr"),
+        total(F.greatest(F.least("mrr", "now"), F.lit(0))).alias("retained_capped_mrr"))
+    # One row per month from here on.
+    return (months.withColumn("month_start", year_on("month")).filter("month_start IS NOT NULL")
         .select("month_start", "base_customers", "base_mrr", "current_mrr", "retained_capped_mrr",
                 ratio("current_mrr", "base_mrr").alias("nrr_12m"),
                 ratio("retained_capped_mrr", "base_mrr").alias("grr_12m")))

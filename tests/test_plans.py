@@ -70,3 +70,7 @@ def test_stored_snapshot_is_resolved_and_classified_in_one_shuffle(spark, small_
     store = SnapshotStore(spark, f"{scratch}/snapshot")
     store.initialise(read_source(spark, small_dir, "customer_month"))
     assert exchanges(fact_rows(store.snapshot())) == 1
+
+
+def test_trailing_retention_holds_every_row_once(spark, small_dir):
+    assert "Generate" not in plan_text(jobs.trailing_nrr_12m(spark, small_dir))
