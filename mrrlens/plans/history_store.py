@@ -64,7 +64,8 @@ class HistoryStore:
         if known is not None:
             rows = rows.filter(known)
         last = F.max_by(F.struct(*STATE), F.coalesce("change_id", F.lit(-(1 << 63))))
-        return rows.groupBy(*KEY, "known_from").agg(last.alias("state"))
+        # Dealt by customer-month once, which serves this grouping and all that follows each one's versions.
+        return rows.repartition(*KEY).groupBy(*KEY, "known_from").agg(last.alias("state"))
 
     def history(self) -> DataFrame:
         """One row per customer, month and stretch of time in which the same plan and MRR were known.

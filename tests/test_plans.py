@@ -74,3 +74,7 @@ def test_stored_snapshot_is_resolved_and_classified_in_one_shuffle(spark, small_
 
 def test_trailing_retention_holds_every_row_once(spark, small_dir):
     assert "Generate" not in plan_text(jobs.trailing_nrr_12m(spark, small_dir))
+
+
+def test_history_is_read_with_one_shuffle(spark, small_dir):
+    assert exchanges(jobs.snapshot_history(spark, small_dir)) == 1
