@@ -32,11 +32,12 @@ def apply_changes(snapshot: DataFrame, winners: DataFrame) -> DataFrame:
     """Snapshot (one row per key) with winning changes applied.
 
     Both sides are already hash-partitioned on the key by their aggregates, so
-    the full outer join adds no exchange.
+    the full outer join adds no exchange. The few winners are hashed, so the
+    snapshot is neither sorted nor held for the join.
     """
     s = snapshot.select(*KEY, F.col("plan_id").alias("s_plan"), F.col("mrr").alias("s_mrr"))
     w = winners.select(*KEY, "op", F.col("plan_id").alias("w_plan"), F.col("mrr").alias("w_mrr"))
-    joined = s.join(w, KEY, "full")
+    joined = s.join(w.hint("shuffle_hash"), KEY, "full")
     changed = F.col("op").isNotNull()
     return (joined.filter(~changed | (F.col("op") != "delete"))
             .select(*KEY,

@@ -78,3 +78,8 @@ def test_trailing_retention_holds_every_row_once(spark, small_dir):
 
 def test_history_is_read_with_one_shuffle(spark, small_dir):
     assert exchanges(jobs.snapshot_history(spark, small_dir)) == 1
+
+
+def test_merge_does_not_sort_the_snapshot(spark, small_dir):
+    text = plan_text(jobs.changes_merge_preview(spark, small_dir))
+    assert "ShuffledHashJoin" in text and "SortMergeJoin" not in text
