@@ -63,7 +63,7 @@ def known_spans(customer_month: DataFrame, changes: DataFrame, grace_days: int)
     delivered = distinct_snapshot(customer_month).select(
         *KEY, F.lit(ALWAYS).alias("closing"), F.lit(False).alias("deleted"), F.coalesce("mrr", F.lit(0)).alias("mrr"))
     in_order = Window.partitionBy(*KEY).orderBy("closing")
-    # Rows dealt by customer serve this window and what is collected per customer later.
+    # Rows dealt by customer serve this window and those over the customer's months later.
     return (delivered.unionByName(known_mrr(changes, month_before(grace_days))).repartition("customer_id")
             .withColumn("until", F.lead("closing").over(in_order)).filter(~F.col("deleted"))
             .select(*KEY, F.col("closing").alias("since"), "until", "mrr"))
@@ -83,25 +83,37 @@ def opening_balances(spans: DataFrame, last: date) -> DataFrame:
             .groupBy("month_start").agg(F.max_by("mrr", "month").alias("beginning_mrr")))
 
 
+def reported_rows(spans: DataFrame, last: date, after: date = ALWAYS) -> DataFrame:
+    """Each report's own rows with the MRR that it knows of the customer's row before: ``(month_start, mrr, prev_mrr)``.
+
+    Most states are final before the next month's report, so the row before is the last such state. Only
+    states that changed later are held together and looked through.
+    """
+    known = "{0}since <= {1} AND ({0}until IS NULL OR {1} < {0}until)"
+    next_month = add_months("month", 1)
+    in_later_reports = F.col("until").isNull() | (F.col("until") > next_month)
+    final = F.col("until").isNull() & (F.col("since") <= next_month)
+    in_order = Window.partitionBy("customer_id").orderBy("month", "since").rowsBetween(Window.unboundedPreceding, -1)
+    state = F.struct("month", "mrr", "since", "until")
+    changed_before = F.array_max(F.expr(f"filter(changed, p -> p.month < month AND {known.format('p.', 'month')})"))
+    before = F.greatest("final", F.struct(changed_before["month"].alias("month"), changed_before["mrr"].alias("mrr")))
+    return (spans
+            .withColumn("final", F.last(F.when(final, F.struct("month", "mrr")), ignorenulls=True).over(in_order))
+            .withColumn("changed", F.collect_list(F.when(in_later_reports & ~final, state))
+                        .over(Window.partitionBy("customer_id")))
+            .filter((F.col("month") > F.lit(after)) & (F.col("month") <= F.lit(last)) & F.expr(known.format("", "month")))
+            .select(F.col("month").alias("month_start"), "mrr", F.coalesce(before["mrr"], F.lit(0)).alias("prev_mrr")))
+
+
 def first_reports(customer_month: DataFrame, changes: DataFrame, last: date, after: date = ALWAYS,
                   grace_days: int = 30) -> DataFrame:
     """The bridge of each month later than ``after`` up to ``last``, as known when its books closed.
 
     Returns ``(month_start, beginning_mrr, new_mrr, expansion_mrr, contraction_mrr, churned_mrr, ending_mrr)``.
-    A customer's rows are held together: at most one state per month and report.
     """
     spans = known_spans(customer_month, changes, grace_days)
-    known = "{0}.since <= own.month AND ({0}.until IS NULL OR own.month < {0}.until)"
-    rows = F.expr(f"""
-        transform(filter(spans, own -> own.month > DATE'{after}' AND own.month <= DATE'{last}'
-                                       AND {known.format("own")}),
-                  own -> struct(own.month AS month_start, own.mrr AS mrr, coalesce(array_max(
-                      filter(spans, p -> p.month < own.month AND {known.format("p")})).mrr, 0) AS prev_mrr))""")
-    labelled = (spans.groupBy("customer_id")
-                .agg(F.collect_list(F.struct("month", "since", "until", "mrr")).alias("spans"))
-                .select(F.inline(rows))
-                .withColumns({"mrr_delta": F.col("mrr") - F.col("prev_mrr"),
-                              "mrr_movement_type": movement_type("prev_mrr", "mrr")}))
+    labelled = reported_rows(spans, last, after).withColumns({
+        "mrr_delta": F.col("mrr") - F.col("prev_mrr"), "mrr_movement_type": movement_type("prev_mrr", "mrr")})
     return (bridge_flows(labelled, "month_start").join(opening_balances(spans, last), "month_start", "left")
             .select("month_start", F.coalesce("beginning_mrr", F.lit(0)).alias("beginning_mrr"), "new_mrr",
                     "expansion_mrr", "contraction_mrr", "churned_mrr", "ending_mrr"))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mrrlens import jobs, schemas
+from mrrlens.operators.closings import ALWAYS, first_reports, reported_rows
 from mrrlens.operators.corrections import snapshot_as_of
 from mrrlens.operators.delivered_text import differing_lines
 from mrrlens.operators.fact import fact_customer_month
@@ -85,6 +86,37 @@ def test_published_reports_equal_the_bridge_known_at_each_close(spark, odd_dir):
     assert [got[b].opening_mrr for b in months[1:]] == [got[a].ending_mrr for a in months[:-1]]
 
 
+def test_reported_rows_equal_a_loop(spark):
+    months = [date(2023 + i // 12, i % 12 + 1, 1) for i in range(16)]
+    # Made-up states that change at once, a month later, long after, or are deleted for a while.
+    changes = {1: [], 2: [1], 3: [2, 3], 4: [5], 5: [1, 4, 9]}
+    spans = []
+    for customer, delays in changes.items():
+        for i, month in enumerate(months[:12]):
+            ends = [months[i + d] if i + d < len(months) else None for d in delays if i % 3 or customer == 5]
+            since = [ALWAYS, *(e for e in ends if e)]
+            spans += [(customer, month, a, b, 100 * i + k) for k, (a, b) in enumerate(zip(since, [*since[1:], None], strict=True))
+                      if (customer, i, k) not in {(5, 4, 0), (4, 5, 1), (3, 7, 1)}]
+
+    def known(rows, report):
+        return [r for r in rows if r[2] <= report and (r[3] is None or report < r[3])]
+
+    want = []
+    for customer, month, since, until, mrr in spans:
+        if month > months[1] and known([(0, 0, since, until)], month):
+            before = known([r for r in spans if r[0] == customer and r[1] < month], month)
+            want.append((month, mrr, max(before, key=lambda r: r[1])[4] if before else 0))
+    rows = reported_rows(spark.createDataFrame(spans, "customer_id long, month date, since date, until date, mrr int"),
+                         months[-1], after=months[1])
+    assert_same_rows(rows.collect(), want)
+
+
+def test_published_reports_do_not_gather_all_rows_of_a_customer(spark, inputs):
+    snapshot, changes = inputs
+    plan = first_reports(snapshot, changes, date(2024, 6, 1))._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan
+
+
 def test_published_reports_stay_as_they_were(spark, inputs, scratch):
     snapshot, changes = inputs
     store = PublishedBridge(spark, scratch)
