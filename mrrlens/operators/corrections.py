@@ -54,6 +54,19 @@ def merge_changes(customer_month: DataFrame, changes: DataFrame,
     return apply_changes(distinct_snapshot(customer_month), winning_changes(changes))
 
 
+def merge_by_customer(customer_month: DataFrame, changes: DataFrame) -> DataFrame:
+    """The rows of ``merge_changes``, dealt and sorted by customer and month with a single shuffle.
+
+    Delivered rows are the oldest version of their key, so one grouping finds the valid version of all.
+    """
+    version = ["loaded_at", "change_id", "op", "plan_id", "mrr"]
+    rows = (customer_month.select(*SNAPSHOT_COLUMNS)
+            .unionByName(changes.select(*KEY, *version), allowMissingColumns=True).repartition("customer_id"))
+    return (rows.groupBy(*KEY).agg(F.max(F.struct(*version)).alias("w"))
+            .filter("w.op IS NULL OR w.op <> 'delete'")
+            .select(*KEY, "w.plan_id", F.col("w.mrr").cast("int").alias("mrr")))
+
+
 def snapshot_as_of(customer_month: DataFrame, changes: DataFrame, as_of) -> DataFrame:
     """The snapshot as known at ``as_of``: only changes loaded by then apply."""
     return merge_changes(customer_month, changes, F.col("loaded_at") <= F.lit(as_of))

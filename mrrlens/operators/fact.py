@@ -43,8 +43,13 @@ def classify(rows: DataFrame) -> DataFrame:
     customer and month. "Previous" is the customer's previous row, not the
     previous calendar month: holes are not filled.
     """
+    return with_previous(rows).select(*fact_columns())
+
+
+def with_previous(rows: DataFrame) -> DataFrame:
+    """Add prev_mrr, from which all other columns of the fact follow."""
     prev = F.coalesce(F.lag("mrr").over(customer_history()), F.lit(0)).cast("int")
-    return rows.withColumn("prev_mrr", prev).select(*fact_columns())
+    return rows.withColumn("prev_mrr", prev)
 
 
 def fact_columns() -> list[Column]:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from mrrlens import schemas
 from mrrlens.operators import checks, dimensions, reports
-from mrrlens.operators.corrections import SNAPSHOT_COLUMNS, merge_changes
-from mrrlens.operators.fact import fact_customer_month
+from mrrlens.operators.corrections import SNAPSHOT_COLUMNS, merge_by_customer
+from mrrlens.operators.fact import distinct_snapshot, fact_columns, with_previous
 from mrrlens.sources.catalog import create_layers, declare_raw_tables
 from mrrlens.sources.csv_files import read_csv, read_raw, write_csv
-from mrrlens.sources.storage import TableVersions, cut_lineage, publish_tables
+from mrrlens.sources.storage import TableVersions, by_partition, cut_lineage, publish_tables
 from mrrlens.sources.tables import read_source
 
 REPORT_TABLES = {"mrr_bridge": "mart.mrr_bridge",
@@ -103,13 +103,21 @@ def staging_refresh(spark: SparkSession, root: str) -> DataFrame:
     return spark.table("staging.customer_month")
 
 
-def mart_frames(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    cm = staged["customer_month"]
+def mart_frames(staged: dict[str, DataFrame], changes: DataFrame | None = None) -> dict:
+    """The star schema of the staged tables, with ``changes`` applied to the snapshot if given.
+
+    The snapshot is shuffled twice: by customer to find previous rows, and by month to be stored. The
+    second time only the columns go along that the others follow from. The calendar is read off the stored fact.
+    """
+    cm = staged["customer_month"].select(*SNAPSHOT_COLUMNS)
+    snapshot = distinct_snapshot(cm.repartition("customer_id")) if changes is None else merge_by_customer(cm, changes)
+    rows = with_previous(snapshot.withColumnRenamed("month", "month_start"))
+    fact = "mart.fact_customer_month"
     return {
-        "mart.dim_date": dimensions.dim_date(cm),
         "mart.dim_plan": dimensions.dim_plan(staged["plans"]),
         "mart.dim_customer": dimensions.dim_customer(staged["customers"]),
-        "mart.fact_customer_month": fact_customer_month(cm),
+        fact: by_partition(rows, [MART_PARTITIONS[fact]]).select(*fact_columns()),
+        "mart.dim_date": lambda stored: dimensions.dim_date(stored[fact].withColumnRenamed("month_start", "month")),
     }
 
 
@@ -140,17 +148,14 @@ def publish_reports(spark: SparkSession, root: str, versions: TableVersions | No
                           spark.table("staging.acquisition_cost"), root, versions)
 
 
-def mart_build(spark: SparkSession, root: str, customer_month: DataFrame | None = None,
+def mart_build(spark: SparkSession, root: str, changes: DataFrame | None = None,
                versions: TableVersions | None = None) -> DataFrame:
     """Build the star schema from staging, republish the reports, count mart rows.
 
-    ``customer_month`` takes the place of the staged snapshot; ``versions`` keeps track of what is written.
+    ``changes`` are corrections to apply to the staged snapshot; ``versions`` keeps track of what is written.
     """
-    staged = {name: spark.table(f"staging.{name}") for name in schemas.SOURCE_TABLES}
-    if customer_month is not None:
-        staged["customer_month"] = customer_month
     versions = versions or TableVersions(spark, root)
-    versions.publish(mart_frames(staged), MART_PARTITIONS)
+    versions.publish(mart_frames(raw_tables(spark, "staging"), changes), MART_PARTITIONS)
     publish_reports(spark, root, versions)
     return _counts(spark, [f"mart.{t}" for t in MART_TABLES])
 
@@ -165,8 +170,7 @@ def mart_rebuild(spark: SparkSession, root: str, changes: DataFrame, versions: T
     # One number per table, read before the tables are replaced.
     before = spark.createDataFrame(_counts(spark, [f"mart.{t}" for t in MART_TABLES]).collect(),
                                    "table_name string, rows_before bigint")
-    corrected = merge_changes(spark.table("staging.customer_month").select(*SNAPSHOT_COLUMNS), changes)
-    after = mart_build(spark, root, corrected, versions).withColumnRenamed("row_count", "rows_after")
+    after = mart_build(spark, root, changes, versions).withColumnRenamed("row_count", "rows_after")
     versions.remove_replaced()
     return before.join(after, "table_name")
 

@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from mrrlens.operators.corrections import merge_changes
+from mrrlens import schemas
+from mrrlens.operators.corrections import merge_by_customer, merge_changes
 from mrrlens.operators.fact import fact_customer_month
 from mrrlens.operators.reports import mrr_bridge
 from mrrlens.plans import refresh
@@ -55,6 +56,19 @@ def test_rebuild_replaces_tables_and_reports(spark, small_dir, scratch, built):
     assert spark.table("mart.another_bridge").count() == 60
 
 
+def test_the_snapshot_is_shuffled_once_by_customer_and_once_by_month(spark, small_dir):
+    staged = {name: read_source(spark, small_dir, name) for name in schemas.SOURCE_TABLES}
+    for changes in (None, read_source(spark, small_dir, "customer_month_changes")):
+        fact = refresh.mart_frames(staged, changes)["mart.fact_customer_month"]
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 2, plan
+
+
+def test_changes_merged_by_customer_equal_the_merge(spark, odd_dir):
+    tables = [read_source(spark, odd_dir, name) for name in ("customer_month", "customer_month_changes")]
+    assert_same_rows(merge_by_customer(*tables).collect(), merge_changes(*tables).collect())
+
+
 def test_one_month_is_read_alone(spark, built):
     fact = spark.table("mart.fact_customer_month")
     month = fact.filter("month_start = date'2024-05-01'")
