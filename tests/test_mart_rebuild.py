@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 
 import pytest
 
@@ -15,6 +16,7 @@ from mrrlens.sources import storage
 from mrrlens.sources.storage import TableVersions
 from mrrlens.sources.tables import read_source
 from tests.compare import assert_same_rows
+from tests.fixtures import m
 
 
 @pytest.fixture()
@@ -64,9 +66,19 @@ def test_the_snapshot_is_shuffled_once_by_customer_and_once_by_month(spark, smal
         assert plan.count("Exchange ") == 2, plan
 
 
-def test_changes_merged_by_customer_equal_the_merge(spark, odd_dir):
-    tables = [read_source(spark, odd_dir, name) for name in ("customer_month", "customer_month_changes")]
-    assert_same_rows(merge_by_customer(*tables).collect(), merge_changes(*tables).collect())
+def test_changes_merged_by_customer_equal_the_merge(spark):
+    jan, feb = m("2024-01"), m("2024-02")
+    early, late = (datetime(2024, 3, day, tzinfo=timezone.utc) for day in (1, 2))
+    snapshot = spark.createDataFrame([(1, jan, 1, 10), (1, jan, 1, 10), (1, feb, None, 0), (2, jan, 2, 20), (3, jan, 3, 30)],
+                                     schemas.CUSTOMER_MONTH)
+    # Made-up corrections: a later one wins, of equal times the larger id; one deletion, one new row, one missing MRR.
+    changes = spark.createDataFrame([
+        (1, 1, jan, 1, 11, "upsert", late), (2, 1, jan, 1, 12, "upsert", early), (3, 2, jan, None, None, "delete", late),
+        (4, 2, jan, 2, 21, "upsert", early), (5, 4, feb, 1, 5, "upsert", late), (6, 4, feb, 1, 6, "upsert", late),
+        (7, 3, jan, None, None, "upsert", late)], schemas.CUSTOMER_MONTH_CHANGES)
+    want = [(1, jan, 1, 11), (1, feb, None, 0), (3, jan, None, None), (4, feb, 1, 6)]
+    assert_same_rows(merge_by_customer(snapshot, changes).collect(), want)
+    assert_same_rows(merge_changes(snapshot, changes).collect(), want)
 
 
 def test_one_month_is_read_alone(spark, built):
