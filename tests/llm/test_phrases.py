@@ -2,7 +2,9 @@ import random
 import re
 from collections import Counter
 
-from mrrlens.llm.phrases import collocations, frequent_phrases
+import numpy as np
+
+from mrrlens.llm.phrases import collocations, frequent_phrases, key_ranges
 
 DOCS = "doc_id long, text string, lang string, count int, phrase string"
 
@@ -69,3 +71,13 @@ def test_a_tiny_bitmap_changes_nothing(spark):
 def test_no_rows(spark):
     assert collocations(spark.createDataFrame([], DOCS)).collect() == []
     assert collocations(spark.createDataFrame([(1, None, None, None, None)], DOCS)).collect() == []
+
+
+def test_a_key_is_shuffled_in_four_bytes():
+    """Made-up keys, one of them very frequent: each is passed on as often as the support asks for, in few rows."""
+    keys = np.random.default_rng(3).integers(0, 1 << 41, 50_000).astype(np.uint64)
+    rows = key_ranges(np.concatenate((keys, np.repeat(keys[:1], 1000))), most=10)
+    assert rows.num_rows == 512 and sum(len(k) for k in rows["keys"].to_pylist()) == 4 * (50_000 + 9)
+    again = [(r << 32) + k for r, packed in zip(*rows.to_pydict().values(), strict=True)
+             for k in np.frombuffer(packed, np.uint32).tolist()]
+    assert again == sorted(keys.tolist() + keys[:1].tolist() * 9)
