@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mrrlens import jobs
@@ -186,3 +187,31 @@ def test_churn_labels_need_no_join(spark, small_dir):
     fact = fact_customer_month(read_source(spark, small_dir, "customer_month"))
     labels = models.churn_labels(fact, fact.agg(F.max("month_start")).first()[0])
     assert "Join" not in labels._jdf.queryExecution().executedPlan().toString()
+
+
+def test_traits_and_outcomes_of_whole_histories(spark, small_dir):
+    """One pass over a customer's months finds what a window frame a month finds, without any window."""
+    fact = fact_customer_month(read_source(spark, small_dir, "customer_month"))
+    found = models.customer_month_features(fact, read_source(spark, small_dir, "customers"),
+                                           read_source(spark, small_dir, "plans"))
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    latest = fact.agg(F.max("month_start")).first()[0]
+    key = ["customer_id", "month_start"]
+    for name, labels in (("churned", models.churn_labels), ("expanded", models.expansion_labels)):
+        known = models.known_outcomes(found, latest).select(*key, F.col(name).alias("label"))
+        assert sorted(known.collect()) == sorted(labels(fact, latest).select(*key, "label").collect())
+    past = Window.partitionBy("customer_id").orderBy("month_start")
+    counts = [F.count_if(F.col("mrr_movement_type") == m).over(past) for m in ("Churn", "Contraction", "Expansion")]
+    change = F.col("mrr") - F.coalesce(F.lag("mrr", 3).over(past), "mrr")
+    assert (sorted(map(tuple, fact.select(*key, *counts, change).collect()))
+            == sorted(map(tuple, found.select(*key, "past_churns", "contractions", "expansions", "change_3").collect())))
+
+
+def test_churn_model_is_stored_with_its_cutoff(spark, small_dir, tmp_path):
+    fact = fact_customer_month(read_source(spark, small_dir, "customer_month"))
+    others = [read_source(spark, small_dir, t) for t in ("customers", "plans", "acquisition_cost")]
+    models.churn_propensity(fact, *others, str(tmp_path))
+    latest = fact.agg(F.max("month_start")).first()[0]
+    cutoff = fact.select(F.date_format(add_months(F.lit(latest), -6), "yyyy-MM")).first()[0]
+    weights = {r.trait: r.weight for r in spark.read.parquet(str(tmp_path / f"cutoff={cutoff}")).collect()}
+    assert {"constant", "Unknown", *models.NUMERIC_FEATURES} < set(weights) and all(map(math.isfinite, weights.values()))
