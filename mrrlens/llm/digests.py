@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mrrlens.llm.arrow_maps import map_batches
+from mrrlens.functions.arrow_maps import map_batches
 
 ID_BITS = 10
 
